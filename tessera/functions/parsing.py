@@ -30,7 +30,7 @@ def parse_decimal(col: Column | str, precision: int = 12, scale: int = 2) -> Col
 
 def parse_date(col: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Date text in ``fmt``; null when missing or not a real calendar date (``2024-02-30``)."""
-    return F.try_to_date(as_col(col), F.lit(fmt))
+    return F.try_to_date(as_col(col), fmt)
 
 
 def parse_datetime(col: Column | str) -> Column:

@@ -42,7 +42,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6) if abs(f) < 1e12 else float(f"{f:.12g}")
+        return f
     if isinstance(v, int):
         return v
     if isinstance(v, dt.datetime):
@@ -58,8 +58,26 @@ def _norm(v):
     return v
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return f"{x:.4f}"
+    if isinstance(x, tuple):
+        return str(tuple(_sortable(v) for v in x))
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(x)) for x in row)
+    return tuple((x is None, _sortable(x)) for x in row)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, float(y), rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
+        return math.isclose(float(x), y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -77,4 +95,4 @@ def compare(df, tables_dir: str, sql: str, ordered: bool = False) -> None:
         a, b = sorted(a, key=_key), sorted(b, key=_key)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs sql {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
-        assert x == y, f"row {i} differs:\n spark {x}\n sql   {y}"
+        assert _same(x, y), f"row {i} differs:\n spark {x}\n sql   {y}"
