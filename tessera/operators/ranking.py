@@ -80,13 +80,15 @@ def global_rank(
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.agg(F.percentile_approx(F.col(value), probs, 10000).alias("_b")).scalar()
+    # At most ``buckets - 1`` range bounds reach the driver, whatever the data size.
+    found = counts.agg(F.percentile_approx(F.col(value), probs, 10000).alias("_b")).collect()[0]["_b"] or []
+    bounds = sorted(set(found))
     v = F.col(value)
     if descending:
-        bucket = F.size(F.filter(bounds, lambda b: b > v))
+        bucket = sum((F.when(v < F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
         order_in_bucket = F.desc(value)
     else:
-        bucket = F.size(F.filter(bounds, lambda b: b < v))
+        bucket = sum((F.when(v > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
         order_in_bucket = F.asc(value)
     counts = counts.withColumn("_bucket", bucket)
     per_bucket = counts.groupBy("_bucket").agg(F.sum("_n").alias("_bn"))
