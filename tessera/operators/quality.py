@@ -19,17 +19,16 @@ def check_unique(df: DataFrame, keys: Sequence[str], primary: bool = False) -> D
     ``primary`` (then a null key is itself reported with reason ``null_key``).
     ``distinct_rows`` = 1 means the repeats are whole-row copies.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     nonnull = None
     for k in keys:
         part = F.col(k).isNotNull()
         nonnull = part if nonnull is None else nonnull & part
-    grouped = (
-        df.filter(nonnull)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct(row_hash).alias("distinct_rows"))
-        .filter(F.col("occurrences") > 1)
-    )
+    counted = df.filter(nonnull).groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
+    repeated = counted.filter(F.col("occurrences") > 1)
+    # Whole-row distinct counts are only computed for the repeated keys.
+    rows = df.join(repeated.select(*keys), list(keys), "left_semi")
+    distinct = rows.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"))
+    grouped = repeated.join(distinct, list(keys), "inner")
     if not primary:
         return grouped
     nulls = df.filter(~nonnull).select(*keys).withColumn("occurrences", F.lit(1).cast("bigint")).withColumn(
