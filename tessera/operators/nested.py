@@ -69,8 +69,10 @@ def lookup_by_array(left: DataFrame, right: DataFrame, key: str, array_col: str,
     return out.withColumn(into, F.coalesce(F.col(into), empty))
 
 
-def lookup_default(left: DataFrame, right: DataFrame, key: str, value: str, order: str, default, out: str) -> DataFrame:
-    """Dictionary lookup: the last duplicate key (by ``order``) wins and a miss gives ``default``."""
-    last = right.groupBy(F.col(key).alias("_lk")).agg(F.max_by(F.col(value), F.col(order)).alias("_lv"))
-    joined = left.join(last, left[key] == last["_lk"], "left").drop("_lk")
+def lookup_default(
+    left: DataFrame, right: DataFrame, local: str, foreign: str, value: str, order: str, default, out: str
+) -> DataFrame:
+    """Dictionary lookup: the last duplicate key (largest ``order``) wins and a miss gives ``default``."""
+    last = right.groupBy(F.col(foreign).alias("_lk")).agg(F.max_by(F.col(value), F.col(order)).alias("_lv"))
+    joined = left.join(last, left[local] == last["_lk"], "left").drop("_lk")
     return joined.withColumn(out, F.coalesce(F.col("_lv"), F.lit(default))).drop("_lv")

@@ -52,12 +52,14 @@ def best_per_group(
     cols: Sequence[str],
     prefix: str = "best_",
 ) -> DataFrame:
-    """Per group, columns of the row with the largest non-null ``value``; ties go to the smallest numeric ``tie_break``.
+    """Per group, columns of the row with the largest non-null ``value``; ties go to the smallest ``tie_break``.
 
     Groups with no non-null value get nulls. Returns ``keys`` plus ``prefix + col`` for each col.
+    One ``min_by`` over ``(-value, tie_break)``, so any orderable tie-break type works.
     """
-    ordering = F.struct(F.col(value), (-F.col(tie_break)).alias("_tb"))
+    known = F.col(value).isNotNull()
+    ordering = F.struct((-F.col(value)).alias("_neg"), F.col(tie_break).alias("_tb"))
     payload = F.struct(*[F.col(c) for c in cols])
-    picked = F.max_by(F.when(F.col(value).isNotNull(), payload), F.when(F.col(value).isNotNull(), ordering))
+    picked = F.min_by(F.when(known, payload), F.when(known, ordering))
     out = df.groupBy(*keys).agg(picked.alias("_best"))
     return out.select(*keys, *[F.col(f"_best.{c}").alias(prefix + c) for c in cols])
