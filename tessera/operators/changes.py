@@ -136,3 +136,59 @@ def insert_on_conflict(
     from tessera.operators.rows import latest_per_key
 
     return merge_upsert(target, latest_per_key(rows, keys, [as_col(o) for o in order]), keys, update)
+
+
+def number_rows(df: DataFrame, order: Sequence[Column | str], start: int = 1, out: str = "row_number") -> DataFrame:
+    """Consecutive numbers ``start, start+1, ...`` in ``order``, without funnelling rows into one task.
+
+    The sorted rows get partition-local positions from
+    ``monotonically_increasing_id`` (partition index in the high bits), the
+    table is checkpointed so those positions are stable, and each partition
+    is shifted by the row counts of the partitions before it (one small row
+    per partition).
+    """
+    from pyspark.sql import Window
+
+    from tessera.sources.storage import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*[as_col(o) for o in order]).withColumn("_mono", F.monotonically_increasing_id()).checkpoint()
+    pid = F.shiftright(F.col("_mono"), 33)
+    counts = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1))
+    numbered = ordered.join(F.broadcast(offsets), pid == F.col("_pid"), "inner")
+    return numbered.withColumn(out, F.lit(start) + F.col("_off") + local).drop("_mono", "_pid", "_off")
+
+
+def assign_ids(target: DataFrame, rows: DataFrame, id_col: str, order: Sequence[Column | str], start: int = 1) -> DataFrame:
+    """Auto-increment: give ``rows`` consecutive ids after the target's largest id (or from ``start``)."""
+    top = target.agg(F.max(id_col)).collect()[0][0]
+    first = start if top is None else int(top) + 1
+    return number_rows(rows, order, first, id_col)
+
+
+def _first_key(df: DataFrame, cond: Column, key: str, order: Sequence[Column | str]) -> DataFrame:
+    chosen = df.filter(F.coalesce(cond, F.lit(False))).orderBy(*[as_col(o) for o in order]).limit(1)
+    return chosen.select(F.col(key).alias("_first_key"))
+
+
+def update_first(
+    df: DataFrame, cond: Column, set_values: Mapping[str, Column], key: str, order: Sequence[Column | str]
+) -> DataFrame:
+    """Change at most one row: the first row in ``order`` matching ``cond`` (``updateOne``, ``UPDATE ... LIMIT 1``)."""
+    one = F.broadcast(_first_key(df, cond, key, order).withColumn("_hit", F.lit(True)))
+    marked = df.join(one, df[key] == one["_first_key"], "left").drop("_first_key")
+    return update_where(marked, F.col("_hit"), set_values).drop("_hit")
+
+
+def delete_first(df: DataFrame, cond: Column, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Remove at most one row: the first in ``order`` matching ``cond`` (``deleteOne``)."""
+    one = F.broadcast(_first_key(df, cond, key, order))
+    return df.join(one, df[key] == one["_first_key"], "left_anti")
+
+
+def full_join_distinct(left: DataFrame, right: DataFrame, on: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Full outer join written as LEFT JOIN UNION RIGHT JOIN: equal output rows collapse."""
+    return left.join(right, list(on), "full_outer").select(*cols).distinct()

@@ -57,8 +57,10 @@ def monthly_sales_trends(unit_sales: DataFrame, stock_counts: DataFrame, catalog
     per_product = sales.groupBy("product_id", "region", year_month_label("sale_date").alias("sale_month")).agg(
         F.sum("quantity_sold").alias("units")
     )
-    stocked = stock_counts.select("product_id")
-    known = per_product.join(stocked, "product_id", "left_semi").join(
+    # An inner join to distinct stocked ids (not a semi join, which the optimizer
+    # would push below the aggregate) keeps both joins on one row per product.
+    stocked = stock_counts.select("product_id").distinct()
+    known = per_product.join(stocked, "product_id", "inner").join(
         catalog.select("product_id", "category"), "product_id", "inner"
     )
     return known.groupBy("region", "category", "sale_month").agg(F.sum("units").cast("bigint").alias("total_units"))

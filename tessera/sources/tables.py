@@ -134,3 +134,10 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def sql_over_views(spark: SparkSession, text: str, views: Mapping[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Register DataFrames as temporary views and run parameterized Spark SQL over them."""
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=args or {})

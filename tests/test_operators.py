@@ -223,3 +223,34 @@ def test_share_pivot_and_scatter(spark):
     assert sorted(wide.columns) == sorted(["r", "DINING", "Dining__2", "null"])
     const = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
     assert scatter_summary(const, "x", "y").collect()[0]["correlation"] is None
+
+
+def test_number_rows_and_assign_ids(spark):
+    from tessera.operators.changes import assign_ids, number_rows
+
+    df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(500)], "id int, v int").repartition(7)
+    got = sorted((r["v"], r["id"], r["n"]) for r in number_rows(df, ["v", "id"], 1, "n").collect())
+    assert [n for _, _, n in got] == list(range(1, 501))
+    target = spark.createDataFrame([(5,), (9,)], "oid long")
+    new = spark.createDataFrame([("b",), ("a",)], "name string")
+    assert sorted((r["name"], r["oid"]) for r in assign_ids(target, new, "oid", ["name"]).collect()) == [("a", 10), ("b", 11)]
+    empty = target.limit(0)
+    assert sorted(r["oid"] for r in assign_ids(empty, new, "oid", ["name"]).collect()) == [1, 2]
+
+
+def test_update_and_delete_first(spark):
+    from tessera.operators.changes import delete_first, update_first
+
+    df = spark.createDataFrame([(1, "x", 1), (2, "x", 2), (3, "y", 3)], "k int, g string, v int")
+    up = {r["k"]: r["v"] for r in update_first(df, F.col("g") == "x", {"v": F.lit(0)}, "k", [F.desc("k")]).collect()}
+    assert up == {1: 1, 2: 0, 3: 3}
+    assert sorted(r["k"] for r in delete_first(df, F.col("g") == "x", "k", ["k"]).collect()) == [2, 3]
+    assert delete_first(df, F.col("g") == "none", "k", ["k"]).count() == 3
+
+
+def test_sql_over_views(spark):
+    from tessera.sources.tables import sql_over_views
+
+    df = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
+    out = sql_over_views(spark, "SELECT sum(v) AS s FROM t WHERE k >= :lo", {"t": df}, {"lo": 2})
+    assert out.collect()[0]["s"] == 20
