@@ -58,6 +58,23 @@ class SnapshotTable:
         out.write.mode("errorifexists").parquet(self._version_path(version))
         self._written.add(version)
 
+    def append_versions(self, df: DataFrame, timestamps: dict, operation: str) -> None:
+        """Record several new versions in one write; ``df`` carries a ``snapshot_id`` column.
+
+        ``timestamps`` maps each version id to its snapshot time.
+        """
+        new = set(timestamps)
+        if new & (self._written | set(self.versions())):
+            raise ValueError(f"versions {sorted(new)} overlap existing ones")
+        ts = F.create_map(*[x for v, t in sorted(timestamps.items()) for x in (F.lit(v), F.lit(t).cast("timestamp_ntz"))])
+        out = df.select(
+            *[F.col(f"`{c}`") for c in df.columns if c not in ("snapshot_ts", "operation")],
+            ts[F.col("snapshot_id")].alias("snapshot_ts"),
+            F.lit(operation).alias("operation"),
+        )
+        out.write.mode("append").partitionBy("snapshot_id").parquet(self.path)
+        self._written |= new
+
     def as_of(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (the latest when None), with the columns it had then."""
         if version is None:

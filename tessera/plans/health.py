@@ -86,11 +86,15 @@ def apply_batches(
 ) -> list[int]:
     """Build silver version 0 if missing, then merge each batch not yet recorded as a version.
 
-    Version ``b`` is the table after batch ``b``. Work resumes at the first
-    batch without a version, so a stopped run can simply be started again.
-    Returns the versions written by this call.
+    Version ``b`` is the table after merging batches up to ``b`` in order.
+    A merge replaces whole rows and never deletes, so the table after batch
+    ``b`` holds, per appointment, its row from the latest batch up to ``b``
+    (or from the version the run starts from). All missing versions are
+    therefore written by one partitioned job: every row is copied to the
+    versions it can belong to and the latest copy per version and
+    appointment is kept. Work resumes after the last recorded version, so a
+    stopped run can simply be started again. Returns the versions written.
     """
-    spark = appointments.sparkSession
     done = set(snapshots.versions())
     written = []
     batch_ts = {
@@ -100,18 +104,28 @@ def apply_batches(
     if 0 not in done:
         snapshots.append(health_silver(appointments, patients, hospitals), 0, batch_ts.get(0), "WRITE")
         written.append(0)
-    for b in sorted(batches):
-        if b in done:
-            continue
-        if stop_after is not None and len(written) >= stop_after:
-            break
-        current = snapshots.as_of(b - 1)
-        changes = batch_changes(appointments, patients, hospitals, b)
-        merged = merge_upsert(current, changes, ["appointment_id"])
-        snapshots.append(merged, b, batch_ts.get(b), "MERGE")
-        written.append(b)
-    del spark
-    return written
+        done.add(0)
+    todo = [b for b in sorted(batches) if b not in done and b > max(done)]
+    if stop_after is not None:
+        todo = todo[: max(stop_after - len(written), 0)]
+    if not todo:
+        return written
+    base = snapshots.as_of(max(done)).select(*SILVER_COLUMNS).withColumn("_from", F.lit(-1))
+    later = clean_appointments(appointments).filter(
+        F.col("load_batch").isin(todo) & (F.lower("status") != "pending")
+    )
+    changes = enrich(later, patients, hospitals).withColumn("_from", F.col("load_batch"))
+    rows = base.unionByName(changes)
+    targets = F.filter(F.array(*[F.lit(v) for v in todo]), lambda v: v >= F.col("_from"))
+    copies = rows.withColumn("snapshot_id", F.explode(targets))
+    latest = latest_per_key(copies, ["snapshot_id", "appointment_id"], ["_from"]).drop("_from")
+    snapshots.append_versions(latest, {b: batch_ts.get(b) for b in todo}, "MERGE")
+    return written + todo
+
+
+def merge_batch(silver: DataFrame, appointments: DataFrame, patients: DataFrame, hospitals: DataFrame, batch: int) -> DataFrame:
+    """One merge step: silver with one later load upserted on appointment_id."""
+    return merge_upsert(silver, batch_changes(appointments, patients, hospitals, batch), ["appointment_id"])
 
 
 def hospital_revenue(silver: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from tessera.operators.nested import lookup_nest, unwind
 from tessera.operators.ranking import top_k, top_n_per_group
 from tessera.operators.summaries import histogram
 from tessera.plans.inventory import current_stock
+from tessera.sources.storage import ensure_checkpoint_dir
 from tessera.sources.tables import read_table
 
 MONEY = "decimal(30,2)"
@@ -308,6 +309,9 @@ def allocate_stock(orders: DataFrame, stock_counts: DataFrame, catalog: DataFram
     stocked = stocked.join(day_prefix, ["product_id", "_day"], "inner").withColumn(
         "_demand", F.col("_prefix") + F.col("_run")
     )
+    # Stored once (reliable checkpoint): the steps below read it several times.
+    ensure_checkpoint_dir(orders.sparkSession)
+    stocked = stocked.checkpoint()
 
     # first valid line whose demand exceeds the stock, and the units left just before it
     first = (

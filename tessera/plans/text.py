@@ -25,7 +25,8 @@ def vocabulary_stats(documents: DataFrame) -> DataFrame:
     Everything is computed on the document's own word array with array
     functions, so no document is exploded and regrouped.
     """
-    w = words("text")
+    tokenized = documents.select("doc_id", words("text").alias("_w"))
+    w = F.col("_w")
     longest = F.aggregate(
         w,
         F.lit(None).cast("string"),
@@ -35,7 +36,7 @@ def vocabulary_stats(documents: DataFrame) -> DataFrame:
     )
     total_len = F.aggregate(w, F.lit(0).cast("bigint"), lambda acc, x: acc + F.length(x))
     n = F.size(w)
-    return documents.select(
+    return tokenized.select(
         "doc_id",
         F.coalesce(n, F.lit(0)).cast("bigint").alias("n_words"),
         F.coalesce(F.size(F.array_distinct(F.transform(w, lambda x: F.lower(x)))), F.lit(0)).cast("bigint").alias(

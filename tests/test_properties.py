@@ -107,8 +107,12 @@ def test_health_batches_resume_gives_same_silver(spark, scratch):
     b = sorted(tuple(r) for r in resumed.as_of().collect())
     assert a == b
     last = resumed.as_of(6)
-    again = health.merge_upsert(last, health.batch_changes(appts, pats, hosp, 6), ["appointment_id"])
+    again = health.merge_batch(last, appts, pats, hosp, 6)
     assert sorted(tuple(r) for r in again.collect()) == b
+    stepwise = resumed.as_of(0)
+    for batch in range(1, 7):
+        stepwise = health.merge_batch(stepwise, appts, pats, hosp, batch)
+        assert sorted(map(tuple, stepwise.collect())) == sorted(map(tuple, resumed.as_of(batch).collect()))
 
 
 def test_sales_upsert_is_idempotent_and_resumable(spark, scratch):
