@@ -40,13 +40,13 @@ def parse_datetime(col: Column | str) -> Column:
     session time zone and impossible times such as ``25:70:00`` give null.
     """
     c = as_col(col)
-    shaped = c.rlike(_DATETIME_SHAPE)
+    parts = F.split(c, "[- :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _DATETIME_SHAPE, i).cast("int")
+        return parts[i].cast("int")
 
-    made = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(shaped, made)
+    made = F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), part(5))
+    return F.when(c.rlike(_DATETIME_SHAPE), made)
 
 
 def parse_timestamp(col: Column | str, fmt: str) -> Column:

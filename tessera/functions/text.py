@@ -51,7 +51,7 @@ def contains_ignore_case(col: Column | str, fragment: str) -> Column:
 
 def words(col: Column | str) -> Column:
     """Array of maximal runs of non-whitespace characters; empty strings never appear."""
-    return F.regexp_extract_all(as_col(col), F.lit(WORD_PATTERN), 0)
+    return F.array_remove(F.split(as_col(col), WORD_SEPARATORS), "")
 
 
 def split_on_space(col: Column | str) -> Column:
