@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import words
+from tessera.sources.storage import spread
 from tessera.sources.tables import read_table
 
 
@@ -15,7 +16,7 @@ def word_count(documents: DataFrame) -> DataFrame:
     Counting is a partial aggregation, so very common words are combined
     inside each task before the shuffle.
     """
-    exploded = documents.select(F.explode(words("text")).alias("word"))
+    exploded = spread(documents.select("text")).select(F.explode(words("text")).alias("word"))
     return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
 
 
@@ -25,7 +26,7 @@ def vocabulary_stats(documents: DataFrame) -> DataFrame:
     Everything is computed on the document's own word array with array
     functions, so no document is exploded and regrouped.
     """
-    tokenized = documents.select("doc_id", words("text").alias("_w"))
+    tokenized = spread(documents.select("doc_id", "text")).select("doc_id", words("text").alias("_w"))
     w = F.col("_w")
     longest = F.aggregate(
         w,

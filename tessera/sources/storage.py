@@ -43,3 +43,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(work_root(spark) + "/_checkpoints")
+
+
+def spread(df, min_partitions: int | None = None):
+    """Repartition ``df`` round-robin when it arrives in fewer partitions than the cluster can run.
+
+    A table stored as one large file (one Parquet row group) is scanned by a
+    single task; heavy per-row work on it (tokenizing long texts) then runs
+    serially. Inputs already split into enough partitions are returned as
+    they are, so large multi-file tables pay no extra shuffle.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
