@@ -6,7 +6,7 @@ jobs built from them: expenses, attendance, retail inventory and sales, web
 orders, clinic appointments (bronze/silver/gold) and text statistics.
 
 Every function takes and returns Spark DataFrames, so Catalyst plans the whole
-job; nothing is collected to the driver.
+job; nothing is collected to the Spark driver.
 """
 
 __version__ = "0.1.0"

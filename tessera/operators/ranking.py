@@ -80,7 +80,7 @@ def global_rank(
     """
     counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     probs = [i / buckets for i in range(1, buckets)]
-    # At most ``buckets - 1`` range bounds reach the driver, whatever the data size.
+    # At most ``buckets - 1`` range bounds reach the Spark driver, whatever the data size.
     found = counts.agg(F.percentile_approx(F.col(value), probs, 10000).alias("_b")).collect()[0]["_b"] or []
     bounds = sorted(set(found))
     v = F.col(value)

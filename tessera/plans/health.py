@@ -465,3 +465,19 @@ p AS (SELECT DISTINCT patient_id, name FROM patients)
 SELECT l.patient_id, p.name, CAST(sum(l.cost) AS DECIMAL(22,2)) AS total_cost, count(*) AS appointments
 FROM latest l JOIN p ON l.patient_id = p.patient_id GROUP BY l.patient_id, p.name HAVING sum(l.cost) > 3000
 """
+
+HEALTH_SNAPSHOT_ROLLBACK_SQL = f"""
+WITH h AS ({HEALTH_SNAPSHOT_HISTORY_SQL})
+SELECT * FROM h
+UNION ALL
+SELECT 7, 'RESTORE', TIMESTAMP '2025-06-01 00:00:00', row_count FROM h WHERE version = 0
+"""
+
+SNAPSHOT_RETENTION_SQL = f"""
+WITH h AS ({HEALTH_SNAPSHOT_HISTORY_SQL}),
+n AS (SELECT *, lead(snapshot_ts) OVER (ORDER BY version) AS next_ts FROM h)
+SELECT version, row_count FROM n
+WHERE next_ts IS NULL OR next_ts >= TIMESTAMP '2025-04-25 00:00:00' - INTERVAL 168 HOUR
+"""
+
+CLUSTER_APPOINTMENTS_BY_HOSPITAL_SQL = "SELECT * FROM appointments"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.nested import unwind
 from tessera.operators.quality import check_foreign_key, check_unique
-from tessera.sources.tables import read_table, table_profile
+from tessera.sources.tables import RAW_SCHEMAS, read_table, table_profile
 
 PROFILED_TABLES = [
     "budget_users", "expense_entries", "staff_members", "attendance_log", "product_catalog", "stock_counts",
@@ -132,3 +132,32 @@ UNION ALL
 SELECT 'appointments.hospital_id->hospitals', hospital_id, count(*) FROM appointments
 WHERE hospital_id IS NOT NULL AND hospital_id NOT IN (SELECT hospital_id FROM hospitals) GROUP BY hospital_id
 """
+
+
+def _ddl_fields(ddl: str) -> list[tuple[str, str]]:
+    """``name type`` pairs of a declared schema string (commas inside ``<>`` or ``()`` belong to the type)."""
+    fields, depth, cur = [], 0, ""
+    for ch in ddl + ",":
+        depth += ch in "<(" and 1 or ch in ">)" and -1 or 0
+        if ch == "," and depth == 0:
+            name, dtype = cur.strip().split(" ", 1)
+            fields.append((name, dtype.strip()))
+            cur = ""
+        else:
+            cur += ch
+    return fields
+
+
+def _profile_sql() -> str:
+    """One SELECT per table and column over the declared schemas, as DuckDB SQL."""
+    parts = []
+    for table in PROFILED_TABLES:
+        for pos, (name, dtype) in enumerate(_ddl_fields(RAW_SCHEMAS[table]), start=1):
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{name}' AS column_name, {pos} AS position, "
+                f"'{dtype}' AS data_type, count(*) AS row_count, count(*) - count({name}) AS null_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_PROFILE_SQL = _profile_sql()

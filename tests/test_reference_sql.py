@@ -35,11 +35,12 @@ CASES = {
     "health": [
         "health_silver", "health_incremental_upsert", "health_hospital_revenue", "health_patients_per_region",
         "health_top_diagnoses", "health_diagnosis_costs", "health_monthly_visits", "health_snapshot_history",
-        "health_snapshot_as_of", "column_rule_violations", "hospital_visit_summary", "clinic_patient_spend",
+        "health_snapshot_as_of", "health_snapshot_rollback", "snapshot_retention", "cluster_appointments_by_hospital",
+        "column_rule_violations", "hospital_visit_summary", "clinic_patient_spend",
     ],
     "retail_medallion": ["retail_bronze_load", "retail_silver", "retail_gold_city_revenue", "retail_gold_product_rank"],
     "sales_loads": ["sales_ingest", "sales_incremental_upsert", "compact_sales_files"],
-    "profiling": ["duplicate_keys_report", "orphan_references"],
+    "profiling": ["table_profile", "duplicate_keys_report", "orphan_references"],
     "text": ["word_count", "vocabulary_stats"],
 }
 
