@@ -3,7 +3,9 @@
 Each order holds an ``items`` array of ``(product_id, qty)`` lines; prices come
 from the product catalog. Reports that need only per-product figures sum the
 lines per product first and join the catalog afterwards: the join then sees
-one row per product, so a best-selling product never skews it.
+one row per product, so a best-selling product never skews it. Reports that
+need every line priced use a salted join, which spreads a best seller's lines
+over several tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions import equals_ignore_case, pearson, year_month_label
 from tessera.operators.nested import lookup_nest, unwind
 from tessera.operators.ranking import top_k, top_n_per_group
+from tessera.operators.skew import salted_join
 from tessera.operators.summaries import histogram
 from tessera.plans.inventory import current_stock
 from tessera.sources.storage import ensure_checkpoint_dir
@@ -34,7 +37,7 @@ def priced_lines(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     ``line_amount = qty * price`` is null when either is null or the product is unknown.
     """
     cat = catalog.select("product_id", "price", "category", "supplier_id", "product_name", F.lit(True).alias("known"))
-    lines = order_lines(orders).join(cat, "product_id", "left")
+    lines = salted_join(order_lines(orders), cat, "product_id", "left")
     return lines.withColumn("known", F.coalesce("known", F.lit(False))).withColumn(
         "line_amount", F.col("qty") * F.col("price")
     )
@@ -294,7 +297,7 @@ def allocate_stock(orders: DataFrame, stock_counts: DataFrame, catalog: DataFram
     stock = current_stock(stock_counts).join(catalog.select("product_id"), "product_id", "left_semi")
     stock = stock.select("product_id", F.coalesce("stock_quantity", F.lit(0)).alias("stock"))
     key = F.struct("order_date", "order_id", "line_no")
-    l = lines.join(stock, "product_id", "left").withColumn("_key", key)
+    l = salted_join(lines, stock, "product_id", "left").withColumn("_key", key)
     valid = F.col("stock").isNotNull() & F.col("qty").isNotNull() & (F.col("qty") > 0)
     l = l.withColumn("_vq", F.when(valid, F.col("qty")).otherwise(F.lit(0))).withColumn("_day", F.to_date("order_date"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions import equals_ignore_case
 from tessera.operators.nested import unwind
 from tessera.operators.ranking import top_ranked
+from tessera.operators.skew import salted_join
 from tessera.sources.storage import new_work_path
 from tessera.sources.tables import read_table, register_table
 
@@ -49,7 +50,7 @@ def retail_silver(orders: DataFrame, shoppers: DataFrame, catalog: DataFrame) ->
     lines = unwind(completed.select("order_id", "customer_id", "order_date", "items"), "items", pos_col="line_no")
     with_cust = lines.join(shoppers.select("customer_id", "city"), "customer_id", "inner")
     cat = catalog.select("product_id", "product_name", "category", "price")
-    full = with_cust.join(cat, "product_id", "left")
+    full = salted_join(with_cust, cat, "product_id", "left")
     return full.select(
         "order_id",
         "line_no",

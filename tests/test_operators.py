@@ -254,3 +254,17 @@ def test_sql_over_views(spark):
     df = spark.createDataFrame([(1, 10), (2, 20)], "k int, v int")
     out = sql_over_views(spark, "SELECT sum(v) AS s FROM t WHERE k >= :lo", {"t": df}, {"lo": 2})
     assert out.collect()[0]["s"] == 20
+
+
+def test_salted_join_equals_plain_join(spark):
+    from tessera.operators.skew import hot_keys, salted_join
+
+    big = spark.createDataFrame(
+        [(i, 1 if i % 3 else (i % 7), i * 10) for i in range(600)] + [(900, None, 0)], "id int, k int, v int"
+    )
+    small = spark.createDataFrame([(1, "one"), (2, "two"), (5, "five")], "k int, name string")
+    assert hot_keys(big, "k", 0.3) == [1]
+    for how in ("inner", "left"):
+        salted = rows(salted_join(big, small, "k", how, salts=8, min_share=0.3))
+        plain = rows(big.join(small, "k", how))
+        assert salted == plain
