@@ -1,6 +1,14 @@
 """Column expressions used by the operators and jobs (all JVM-side, no UDFs)."""
 
-from tessera.functions.collections import array_pluck, map_arg_max, map_mean, map_total, parse_json_records, sorted_set
+from tessera.functions.collections import (
+    array_pluck,
+    map_arg_max,
+    map_mean,
+    map_total,
+    parse_json_records,
+    patch_json_records,
+    sorted_set,
+)
 from tessera.functions.numeric import pearson, python_mod, round_half_up, safe_ratio
 from tessera.functions.parsing import cast_to, parse_date, parse_datetime, parse_decimal, parse_money, parse_timestamp
 from tessera.functions.text import (
@@ -47,6 +55,7 @@ __all__ = [
     "parse_datetime",
     "parse_decimal",
     "parse_json_records",
+    "patch_json_records",
     "parse_money",
     "parse_timestamp",
     "pearson",

@@ -40,3 +40,31 @@ def parse_json_records(col: Column | str, record_type: DataType | str) -> Column
     """JSON array text to an array of records."""
     schema = ArrayType(record_type) if isinstance(record_type, DataType) else f"array<{record_type}>"
     return F.from_json(as_col(col), schema)
+
+
+def patch_json_records(
+    col: Column | str,
+    record_type: str,
+    append: Column | None = None,
+    where=None,
+    set_fields: dict | None = None,
+) -> Column:
+    """Parse a JSON array of records, append one, change fields of matching records, serialize again.
+
+    ``where`` is a function from a record column to a condition; ``set_fields``
+    maps field names to functions from the record to the new value. Null
+    fields are left out of the JSON text, as ``to_json`` writes it.
+    """
+    records = parse_json_records(col, record_type)
+    if append is not None:
+        records = F.array_append(records, append)
+    if where is not None and set_fields:
+
+        def change(rec: Column) -> Column:
+            out = rec
+            for name, fn in set_fields.items():
+                out = out.withField(name, F.when(where(rec), fn(rec)).otherwise(rec[name]))
+            return out
+
+        records = F.transform(records, change)
+    return F.to_json(records)

@@ -268,3 +268,18 @@ def test_salted_join_equals_plain_join(spark):
         salted = rows(salted_join(big, small, "k", how, salts=8, min_share=0.3))
         plain = rows(big.join(small, "k", how))
         assert salted == plain
+
+
+def test_patch_json_records(spark):
+    from tessera.functions import parse_json_records, patch_json_records
+
+    # Made-up records for the test.
+    df = spark.createDataFrame([('[{"name":"Ann","age":30},{"name":"Bo","age":null}]',)], "js string")
+    rec = "struct<name:string,age:int>"
+    new = F.struct(F.lit("Cy").alias("name"), F.lit(41).alias("age"))
+    out = df.select(
+        patch_json_records("js", rec, append=new, where=lambda r: r["name"] == "Ann", set_fields={"age": lambda r: r["age"] + 1})
+    ).collect()[0][0]
+    assert out == '[{"name":"Ann","age":31},{"name":"Bo"},{"name":"Cy","age":41}]'
+    parsed = df.select(parse_json_records("js", rec)).collect()[0][0]
+    assert [p["name"] for p in parsed] == ["Ann", "Bo"]
