@@ -34,9 +34,11 @@ def cluster_by(df: DataFrame, path: str, cols: Sequence[str], files: int | None
     """Range-partition and sort by ``cols`` so each file covers a narrow key range.
 
     Parquet min/max statistics then let filters on ``cols`` skip most files.
-    Returns the written table read back.
+    A row hash is the last range key, so a single very frequent key value is
+    split over several files instead of one. Returns the written table read back.
     """
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *[F.col(c) for c in cols]).sortWithinPartitions(*cols)
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    ordered = df.repartitionByRange(n, *[F.col(c) for c in cols], row_hash).sortWithinPartitions(*cols)
     ordered.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

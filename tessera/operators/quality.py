@@ -48,10 +48,16 @@ def check_columns(df: DataFrame, key_cols: Sequence[str], rules: Mapping[str, Co
 
 
 def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Non-null child keys with no parent row, with the number of child rows holding each."""
+    """Non-null child keys with no parent row, with the number of child rows holding each.
+
+    Child rows are counted per key first (combined per task), so the anti
+    join sees one row per key however skewed the child table is.
+    """
+    per_key = child.filter(F.col(fk).isNotNull()).groupBy(F.col(fk).alias("key_value")).agg(
+        F.count(F.lit(1)).alias("child_rows")
+    )
     parents = parent.select(F.col(pk).alias("_pk"))
-    orphans = child.filter(F.col(fk).isNotNull()).join(parents, child[fk] == parents["_pk"], "left_anti")
-    return orphans.groupBy(F.col(fk).alias("key_value")).agg(F.count(F.lit(1)).alias("child_rows"))
+    return per_key.join(parents, per_key["key_value"] == parents["_pk"], "left_anti")
 
 
 def check_delete_restrict(parent: DataFrame, pk: str, cond: Column, child: DataFrame, fk: str) -> DataFrame:
