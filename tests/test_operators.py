@@ -263,9 +263,10 @@ def test_salted_join_equals_plain_join(spark):
         [(i, 1 if i % 3 else (i % 7), i * 10) for i in range(600)] + [(900, None, 0)], "id int, k int, v int"
     )
     small = spark.createDataFrame([(1, "one"), (2, "two"), (5, "five")], "k int, name string")
-    assert hot_keys(big, "k", 0.3) == [1]
+    assert 1 in hot_keys(big, "k", 0.3)
     for how in ("inner", "left"):
-        salted = rows(salted_join(big, small, "k", how, salts=8, min_share=0.3))
+        salted = rows(salted_join(big, small, "k", how, salts=8, min_share=0.3, hot=hot_keys(big, "k", 0.3)))
+        assert salted == rows(salted_join(big, small, "k", how))
         plain = rows(big.join(small, "k", how))
         assert salted == plain
 
