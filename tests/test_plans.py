@@ -57,3 +57,29 @@ def test_sales_reports_join_after_aggregating(spark):
     first_join = plan.find("Join Inner")
     first_agg = plan.find("Aggregate [product_id")
     assert 0 <= first_join < first_agg
+
+
+def test_top_n_per_group_limits_before_the_shuffle(spark):
+    d = oracle.data_dir("sf0.001")
+    plan = plan_of(orders.vendor_top_products(read_table(spark, d, "product_catalog"), 2))
+    assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_results_do_not_depend_on_partitioning(spark, partitions):
+    d = oracle.data_dir("odd")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for job, sql in (
+            (orders.allocate_stock_job, None),
+            (inventory.inventory_turnover_job, inventory.INVENTORY_TURNOVER_SQL),
+            (health.health_diagnosis_costs_job, health.HEALTH_DIAGNOSIS_COSTS_SQL),
+        ):
+            df = job(spark, d)
+            if sql:
+                oracle.compare(df, d, sql)
+            else:
+                assert df.count() == df.select("order_id", "line_no").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
