@@ -9,12 +9,12 @@ product that holds a large share of all rows never skews a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import capitalize_word, month_start, round_half_up, safe_ratio, year_month_label
-from tessera.operators.ranking import top_k, top_ranked
-from tessera.operators.rows import best_per_group, latest_per_key
+from tessera.functions import capitalize_word, month_start, safe_ratio, year_month_label
+from tessera.operators.ranking import top_k
+from tessera.operators.rows import latest_per_key
 from tessera.sources.files import publish
 from tessera.sources.storage import new_work_path
 from tessera.sources.tables import read_table
