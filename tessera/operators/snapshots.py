@@ -32,17 +32,29 @@ class SnapshotTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/snapshot_id={version}"
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def versions(self) -> list[int]:
-        """Version ids present (a file listing, no data scan)."""
-        if not self._exists():
+        """Version ids present, from the folder listing (no Spark job, no data read).
+
+        A folder counts once the write that made it has committed (its
+        ``_SUCCESS`` marker or data files exist).
+        """
+        jpath, fs = self._fs()
+        if not fs.exists(jpath):
             return []
-        df = self.spark.read.parquet(self.path).select("snapshot_id").distinct()
-        return sorted(r[0] for r in df.collect())
+        found = []
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("snapshot_id="):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
 
     def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        jpath, fs = self._fs()
         return fs.exists(jpath)
 
     def append(self, df: DataFrame, version: int, ts, operation: str) -> None:

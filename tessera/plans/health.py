@@ -232,14 +232,14 @@ def _inputs(spark: SparkSession, tables_dir: str):
 
 
 def build_versions(spark: SparkSession, tables_dir: str, name: str) -> SnapshotTable:
-    """Land bronze copies, then build silver version 0 and merge every later batch as its own version."""
+    """Build silver version 0 and merge every later batch as its own version, in a new folder.
+
+    The raw loads are read in place; ``health_silver_job`` shows the variant
+    that lands bronze copies first.
+    """
     out = new_work_path(spark, name)
-    appts, pats, hosp = _inputs(spark, tables_dir)
-    for label, df in (("appointments", appts), ("patients", pats), ("hospitals", hosp)):
-        df.write.parquet(f"{out}/bronze/{label}")
-    bronze = [spark.read.parquet(f"{out}/bronze/{t}") for t in ("appointments", "patients", "hospitals")]
     snapshots = SnapshotTable(spark, f"{out}/silver")
-    apply_batches(snapshots, *bronze, ALL_BATCHES)
+    apply_batches(snapshots, *_inputs(spark, tables_dir), ALL_BATCHES)
     return snapshots
 
 
