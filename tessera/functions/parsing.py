@@ -36,17 +36,13 @@ def parse_date(col: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
 def parse_datetime(col: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to ``timestamp_ntz``; null when blank or not a valid time.
 
-    Built from the extracted fields, so the value does not depend on the
-    session time zone and impossible times such as ``25:70:00`` give null.
+    The text must have exactly that shape; it is then cast to
+    ``timestamp_ntz``, which involves no time zone (so the value does not
+    depend on the session zone) and gives null for impossible dates or
+    times such as ``2024-02-30`` or ``25:70:00``.
     """
     c = as_col(col)
-    parts = F.split(c, "[- :]")
-
-    def part(i: int) -> Column:
-        return parts[i].cast("int")
-
-    made = F.try_make_timestamp_ntz(part(0), part(1), part(2), part(3), part(4), part(5))
-    return F.when(c.rlike(_DATETIME_SHAPE), made)
+    return F.when(c.rlike(_DATETIME_SHAPE), c.try_cast("timestamp_ntz"))
 
 
 def parse_timestamp(col: Column | str, fmt: str) -> Column:
