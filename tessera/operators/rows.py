@@ -63,3 +63,27 @@ def best_per_group(
     picked = F.min_by(F.when(known, payload), F.when(known, ordering))
     out = df.groupBy(*keys).agg(picked.alias("_best"))
     return out.select(*keys, *[F.col(f"_best.{c}").alias(prefix + c) for c in cols])
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], col: str, count_null: bool = False, out: str = "distinct_count") -> DataFrame:
+    """Exact distinct count of ``col`` per group; with ``count_null`` a null counts as one more value.
+
+    ``COUNT(DISTINCT)`` skips nulls, while a set of values or ``distinct().count()``
+    includes one null; ``count_null`` chooses the latter.
+    """
+    n = F.count_distinct(F.col(col))
+    if count_null:
+        n = n + F.max(F.col(col).isNull().cast("int"))
+    return df.groupBy(*keys).agg(n.alias(out))
+
+
+def join_pairs(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Pair join of ``(key, v)`` and ``(key, w)`` tables into ``(key, (v, w))``.
+
+    ``how`` is ``inner``, ``left`` or ``right``; a right join keeps every right
+    key, with a null ``v`` where the left side has none.
+    """
+    lv = [c for c in left.columns if c != key]
+    rv = [c for c in right.columns if c != key]
+    joined = left.join(right, key, how)
+    return joined.select(key, F.struct(*[F.col(c) for c in lv + rv]).alias("pair"))

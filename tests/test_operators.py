@@ -284,3 +284,27 @@ def test_patch_json_records(spark):
     assert out == '[{"name":"Ann","age":31},{"name":"Bo"},{"name":"Cy","age":41}]'
     parsed = df.select(parse_json_records("js", rec)).collect()[0][0]
     assert [p["name"] for p in parsed] == ["Ann", "Bo"]
+
+
+def test_count_distinct_and_pairs(spark):
+    from tessera.operators.rows import count_distinct_by, join_pairs
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("a", None), ("b", None)], "g string, v int")
+    assert rows(count_distinct_by(df, ["g"], "v")) == [("a", 1), ("b", 0)]
+    assert rows(count_distinct_by(df, ["g"], "v", count_null=True)) == [("a", 2), ("b", 1)]
+    left = spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string")
+    right = spark.createDataFrame([(2, 20), (3, 30)], "k int, w int")
+    got = sorted((r["k"], tuple(r["pair"])) for r in join_pairs(left, right, "k", "right").collect())
+    assert got == [(2, ("y", 20)), (3, (None, 30))]
+
+
+def test_read_csv_typed_fails_fast(spark, scratch):
+    from tessera.sources.files import read_csv_typed
+
+    path = f"{scratch}/teachers.csv"
+    with open(path, "w") as fh:
+        fh.write("id,name,salary\n1,Ann,100\n2,Bo,oops\n")
+    df = read_csv_typed(spark, path, "id int, name string, salary int", {"role": "teacher"})
+    assert df.columns == ["id", "name", "salary", "role"]
+    with pytest.raises(Exception):
+        df.collect()
