@@ -101,12 +101,51 @@ class SalesUpsertStore:
         log.write.mode("append").parquet(f"{self.path}/applied")
         return pending
 
+    def _latest_base(self):
+        """Date and path of the newest committed base, or ``(None, None)``."""
+        if not self._exists("base"):
+            return None, None
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        best = None
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                day = name.split("=", 1)[1]
+                best = day if best is None or day > best else best
+        return (best, f"{self.path}/base/through={best}") if best else (None, None)
+
+    def compact(self) -> str | None:
+        """Store the current table as a base through the last applied batch; reads then start from it.
+
+        Change files stay in place (this store never deletes); later reads
+        skip the months the base already covers.
+        """
+        done = self.applied()
+        if not done:
+            return None
+        through = max(done).isoformat()
+        path = f"{self.path}/base/through={through}"
+        if not self._exists(f"base/through={through}"):
+            self.current().write.parquet(path)
+        return path
+
     def current(self) -> DataFrame:
         """One row per sale_id: its version from the latest applied batch."""
+        import datetime as dt
+
         done = self.applied()
+        base_day, base_path = self._latest_base()
         changes = self.spark.read.parquet(f"{self.path}/changes").filter(F.col("batch_date").isin(done))
-        latest = latest_per_key(changes, ["sale_id"], ["batch_date", *TIE_ORDER])
-        return latest.select(*SALE_COLUMNS)
+        if base_day is None:
+            latest = latest_per_key(changes, ["sale_id"], ["batch_date", *TIE_ORDER])
+            return latest.select(*SALE_COLUMNS)
+        cut = dt.date.fromisoformat(base_day)
+        newer = changes.filter((F.col("batch_month") >= cut.strftime("%Y-%m")) & (F.col("batch_date") > F.lit(cut)))
+        base = self.spark.read.parquet(base_path).withColumn("batch_date", F.lit(cut))
+        rows = base.select(*SALE_COLUMNS, "batch_date").unionByName(newer.select(*SALE_COLUMNS, "batch_date"))
+        return latest_per_key(rows, ["sale_id"], ["batch_date", *TIE_ORDER]).select(*SALE_COLUMNS)
 
 
 def land_sales_files(sales: DataFrame, path: str, files: int) -> DataFrame:

@@ -130,6 +130,11 @@ def test_sales_upsert_is_idempotent_and_resumable(spark, scratch):
     assert a == b and len(a) == sales.select("sale_id").distinct().count()
     with pytest.raises(ValueError):
         part.apply(sales.withColumn("quantity_sold", F.col("quantity_sold").cast("bigint")))
+    compacted = SalesUpsertStore(spark, f"{scratch}/compacted")
+    compacted.apply(sales, stop_after=200)
+    assert compacted.compact() is not None
+    compacted.apply(sales)
+    assert sorted(tuple(r) for r in compacted.current().collect()) == a
 
 
 def test_compact_and_cluster_keep_rows(spark, scratch):
