@@ -52,10 +52,54 @@ def start_sales_ingest(
     return writer.start()
 
 
+def _latest_base(spark: SparkSession, store: str):
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{store}/base")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    epochs = [
+        int(st.getPath().getName().split("=", 1)[1])
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("through_epoch=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    ]
+    return max(epochs) if epochs else None
+
+
 def current_sales(spark: SparkSession, store: str) -> DataFrame:
-    """One row per sale_id: the version with the latest ``ingested_at`` (ties: larger quantity)."""
+    """One row per sale_id: the version with the latest ``ingested_at`` (ties: larger quantity).
+
+    Starts from the newest compacted base, if any, plus the versions of
+    later micro-batches.
+    """
+    versions = spark.read.parquet(f"{store}/versions")
+    through = _latest_base(spark, store)
+    rows = versions.select(*SALE_COLUMNS)
+    if through is not None:
+        newer = versions.filter(F.col("epoch_id") > through).select(*SALE_COLUMNS)
+        rows = spark.read.parquet(f"{store}/base/through_epoch={through}").select(*SALE_COLUMNS).unionByName(newer)
+    return latest_per_key(rows, ["sale_id"], TIE_ORDER)
+
+
+def compact_store(spark: SparkSession, store: str) -> str | None:
+    """Store the current sales as a base through the last written micro-batch (nothing is deleted).
+
+    Micro-batches written while compacting are newer than the base and are
+    still read on top of it.
+    """
     versions = spark.read.parquet(f"{store}/versions")
-    return latest_per_key(versions.select(*SALE_COLUMNS), ["sale_id"], TIE_ORDER)
+    last = versions.agg(F.max("epoch_id")).collect()[0][0]
+    before = _latest_base(spark, store)
+    if last is None or last == before:
+        return None
+    rows = versions.filter(F.col("epoch_id") <= last).select(*SALE_COLUMNS)
+    if before is not None:
+        upto = versions.filter((F.col("epoch_id") > before) & (F.col("epoch_id") <= last)).select(*SALE_COLUMNS)
+        rows = spark.read.parquet(f"{store}/base/through_epoch={before}").select(*SALE_COLUMNS).unionByName(upto)
+    path = f"{store}/base/through_epoch={last}"
+    latest_per_key(rows, ["sale_id"], TIE_ORDER).write.parquet(path)
+    return path
 
 
 def monthly_units(current: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tessera.operators.snapshots import SnapshotTable
 from tessera.plans import health, orders
 from tessera.plans.sales_loads import SalesUpsertStore
 from tessera.sources.tables import RAW_SCHEMAS, read_table
-from tessera.streaming.sales_stream import current_sales, run_until_caught_up
+from tessera.streaming.sales_stream import compact_store, current_sales, run_until_caught_up
 
 
 def brute_force_allocation(order_rows, stock):
@@ -162,6 +162,7 @@ def test_stream_restart_loses_and_doubles_nothing(spark, scratch):
     for m in months[:half]:
         sales.filter(F.date_format("ingested_at", "yyyy-MM") == m).coalesce(1).write.parquet(f"{landing}/{m}")
     run_until_caught_up(spark, f"{landing}/*/*.parquet", store, ckpt, files_per_batch=3)
+    assert compact_store(spark, store) is not None
     for m in months[half:]:
         sales.filter(F.date_format("ingested_at", "yyyy-MM") == m).coalesce(1).write.parquet(f"{landing}/{m}")
     run_until_caught_up(spark, f"{landing}/*/*.parquet", store, ckpt, files_per_batch=3)
