@@ -481,3 +481,21 @@ WHERE next_ts IS NULL OR next_ts >= TIMESTAMP '2025-04-25 00:00:00' - INTERVAL 1
 """
 
 CLUSTER_APPOINTMENTS_BY_HOSPITAL_SQL = "SELECT * FROM appointments"
+
+
+def patient_age_by_region(patients: DataFrame) -> DataFrame:
+    """Mean age and number of distinct patients per patient region (repeated patient rows once)."""
+    once = patients.dropDuplicates(["patient_id"])
+    return once.groupBy("region").agg(
+        F.avg("age").alias("avg_age"), F.count(F.lit(1)).alias("patients")
+    )
+
+
+def patient_age_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patient mean age per region."""
+    return patient_age_by_region(read_table(spark, tables_dir, "patients"))
+
+
+PATIENT_AGE_BY_REGION_SQL = """
+SELECT region, avg(age) AS avg_age, count(*) AS patients FROM (SELECT DISTINCT * FROM patients) GROUP BY region
+"""

@@ -37,3 +37,35 @@ SELECT department, count(*) AS headcount, CAST(sum(salary) AS DECIMAL(20,2)) AS
        arg_max(employee_id, (salary, -employee_id)) FILTER (WHERE salary IS NOT NULL) AS top_employee_id
 FROM staff_members GROUP BY department
 """
+
+
+def payroll_summary(staff: DataFrame) -> DataFrame:
+    """One row for the whole staff: headcount, total and mean salary, and the best-paid employee.
+
+    The best-paid employee comes from ``min_by`` over (-salary, id) in the same
+    single aggregation (ties to the smaller id; null when no salary is known).
+    """
+    known = F.col("salary").isNotNull()
+    best = F.min_by(
+        F.when(known, F.col("employee_id")), F.when(known, F.struct((-F.col("salary")).alias("s"), F.col("employee_id")))
+    )
+    return staff.agg(
+        F.count(F.lit(1)).alias("headcount"),
+        F.sum("salary").alias("total_salary"),
+        F.avg(F.col("salary").cast("double")).alias("avg_salary"),
+        F.max("salary").alias("max_salary"),
+        best.alias("top_employee_id"),
+    )
+
+
+def payroll_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company-wide payroll figures, inactive staff included."""
+    return payroll_summary(read_table(spark, tables_dir, "staff_members"))
+
+
+PAYROLL_SUMMARY_SQL = """
+SELECT count(*) AS headcount, CAST(sum(salary) AS DECIMAL(20,2)) AS total_salary,
+       avg(CAST(salary AS DOUBLE)) AS avg_salary, max(salary) AS max_salary,
+       arg_max(employee_id, (salary, -employee_id)) FILTER (WHERE salary IS NOT NULL) AS top_employee_id
+FROM staff_members
+"""

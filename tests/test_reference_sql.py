@@ -25,7 +25,7 @@ CASES = {
         "attendance_flags", "department_kpis", "department_daily_kpis", "department_alerts", "productivity_scores",
         "performer_report", "apply_punches", "employee_total_hours", "remove_inactive_staff",
     ],
-    "staff": ["payroll_by_department"],
+    "staff": ["payroll_by_department", "payroll_summary"],
     "orders": [
         "customer_order_summary", "revenue_by_category", "revenue_by_city", "revenue_by_month",
         "high_value_customers", "order_bills", "top_customers_by_spend", "most_ordered_products", "vendor_revenue",
@@ -36,7 +36,7 @@ CASES = {
         "health_silver", "health_incremental_upsert", "health_hospital_revenue", "health_patients_per_region",
         "health_top_diagnoses", "health_diagnosis_costs", "health_monthly_visits", "health_snapshot_history",
         "health_snapshot_as_of", "health_snapshot_rollback", "snapshot_retention", "cluster_appointments_by_hospital",
-        "column_rule_violations", "hospital_visit_summary", "clinic_patient_spend",
+        "column_rule_violations", "hospital_visit_summary", "clinic_patient_spend", "patient_age_by_region",
     ],
     "retail_medallion": ["retail_bronze_load", "retail_silver", "retail_gold_city_revenue", "retail_gold_product_rank"],
     "sales_loads": ["sales_ingest", "sales_incremental_upsert", "compact_sales_files"],
