@@ -89,10 +89,12 @@ class SalesUpsertStore:
             return []
         todo = dated.filter(F.col("batch_date").isin(pending))
         per_batch = latest_per_key(todo, ["batch_date", "sale_id"], TIE_ORDER)
-        # Daily batches are grouped into month folders so a long history stays a few files per month.
+        # Daily batches are grouped into month folders. Rows keep the balanced
+        # partitioning of the reduction (no shuffle by month, which would put a
+        # whole month in one task); sorting by month keeps one open file per task.
         per_batch = per_batch.withColumn("batch_month", F.date_format("batch_date", "yyyy-MM"))
         (
-            per_batch.repartition("batch_month")
+            per_batch.sortWithinPartitions("batch_month")
             .write.mode("append")
             .partitionBy("batch_month")
             .parquet(f"{self.path}/changes")
