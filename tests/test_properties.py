@@ -175,3 +175,17 @@ def test_stream_restart_loses_and_doubles_nothing(spark, scratch):
         "QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at DESC, quantity_sold DESC NULLS LAST, "
         "product_id DESC NULLS LAST, sale_date DESC NULLS LAST, region DESC NULLS LAST) = 1",
     )
+
+
+def test_replaying_punches_changes_nothing(spark):
+    from tessera.plans import attendance
+
+    d = oracle.data_dir("odd")
+    clean = attendance.clean_attendance(read_table(spark, d, "attendance_log"))
+    once = attendance.apply_punches(clean)
+    twice = attendance.replay_punches(once, clean)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+    half = attendance.apply_punches(clean.filter(F.col("employeeid") % 2 == 0))
+    full = attendance.replay_punches(half, clean)
+    assert sorted(map(tuple, full.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+    assert full.count() == full.select("employeeid", "attendance_date").distinct().count()
