@@ -138,6 +138,8 @@ class SalesUpsertStore:
         import datetime as dt
 
         done = self.applied()
+        if not done:
+            return self.spark.createDataFrame([], self.schema)
         base_day, base_path = self._latest_base()
         changes = self.spark.read.parquet(f"{self.path}/changes").filter(F.col("batch_date").isin(done))
         if base_day is None:

@@ -119,6 +119,7 @@ def test_sales_upsert_is_idempotent_and_resumable(spark, scratch):
     d = oracle.data_dir("odd")
     sales = read_table(spark, d, "unit_sales")
     full = SalesUpsertStore(spark, f"{scratch}/full")
+    assert full.current().count() == 0 and full.current().columns == sales.columns
     full.apply(sales)
     part = SalesUpsertStore(spark, f"{scratch}/part")
     first = part.apply(sales, stop_after=50)
