@@ -73,6 +73,10 @@ def current_sales(spark: SparkSession, store: str) -> DataFrame:
     Starts from the newest compacted base, if any, plus the versions of
     later micro-batches.
     """
+    jvm = spark.sparkContext._jvm
+    vpath = jvm.org.apache.hadoop.fs.Path(f"{store}/versions")
+    if not vpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(vpath):
+        return spark.createDataFrame([], RAW_SCHEMAS["unit_sales"])
     versions = spark.read.parquet(f"{store}/versions")
     through = _latest_base(spark, store)
     rows = versions.select(*SALE_COLUMNS)
