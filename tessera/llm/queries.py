@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, fingerprints, html_text, language, secrets, sentence_pieces, sharding, toxicity
+from tessera.llm import decontamination, fingerprints, html_text, language, near_duplicates, secrets, sentence_pieces, sharding, toxicity
 from tessera.llm import token_files as tokens
 from tessera.sources.storage import new_work_path
 
@@ -98,3 +98,8 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizers: str | None = Non
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage found in a document."""
     return decontamination.find_passages(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents and the one of each group that is kept."""
+    return near_duplicates.link(_read(spark, tables_dir, "documents"))

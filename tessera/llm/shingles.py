@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tessera.llm.arrays import mix, row_of, segment_hashes, utf8_bytes
+from tessera.llm.arrays import gather_ranges, segment_hashes, utf8_bytes
 
 #: Shingle length in words.
 WIDTH = 5
@@ -41,17 +41,14 @@ def shingle_sets(column: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.n
     """
     hashes, offsets = words(column)
     counts = np.diff(offsets)
-    shingles = np.zeros(len(hashes), np.uint64)
-    for k in range(width):  # short texts simply run out of words; row ends are cut below
-        shifted = np.zeros(len(hashes), np.uint64)
-        shifted[: len(hashes) - k] = hashes[k:]
-        inside = np.arange(len(hashes)) + k < np.repeat(offsets[1:], counts)
-        shingles = mix(shingles + np.where(inside, shifted, np.uint64(k + 1)))
-    position = np.arange(len(hashes)) - np.repeat(offsets[:-1], counts)
-    valid = position < np.repeat(np.maximum(counts - width + 1, 1), counts)
-    shingles, rows = shingles[valid], row_of(offsets)[valid]
-    order = np.lexsort((shingles, rows))
-    shingles, rows = shingles[order], rows[order]
-    fresh = np.ones(len(shingles), bool)
-    fresh[1:] = (shingles[1:] != shingles[:-1]) | (rows[1:] != rows[:-1])
-    return shingles[fresh], np.searchsorted(rows[fresh], np.arange(len(counts) + 1))
+    sizes = np.where(counts > 0, np.maximum(counts - width + 1, 1), 0)
+    starts = gather_ranges(offsets[:-1], sizes)
+    shingles = segment_hashes(hashes, starts, np.minimum(starts + width, np.repeat(offsets[1:], sizes)))
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    for a, b in zip(bounds, bounds[1:]):
+        shingles[a:b].sort()
+    fresh = np.ones(len(shingles) + 1, bool)
+    fresh[1:-1] = shingles[1:] != shingles[:-1]
+    fresh[bounds] = True
+    fresh = fresh[:-1]
+    return shingles[fresh], np.concatenate([[0], np.cumsum(fresh)])[bounds]
