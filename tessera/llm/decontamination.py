@@ -185,19 +185,39 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     row; null and empty texts on either side never match. Repeated documents
     give repeated rows.
     """
-    spark = documents.sparkSession
-    items = stage(benchmark.select("item_id", "text").where("text is not null").distinct(), "benchmark-items")
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = size // INDEX_CHARACTERS + 1
     found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        shared = spark.sparkContext.broadcast((rows["item_id"].to_pylist(), rows["text"].to_pylist()))
+    for shared in _blocks(benchmark):
         part = documents.select("doc_id", "text").mapInArrow(_searcher(shared), COLUMNS)
         found = part if found is None else found.unionAll(part)
     return found
 
 
+def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no benchmark passage, unchanged."""
+
+    def keep(shared):
+        def run(batches):
+            index = Index(*shared.value)
+            for part in pieces(batches, "text"):
+                bad = {row for row, *_ in index.search(part.column("text"))}
+                yield part.filter(pa.array([k not in bad for k in range(part.num_rows)], pa.bool_()))
+
+        return run
+
+    for shared in _blocks(benchmark):
+        documents = documents.mapInArrow(keep(shared), documents.schema)
+    return documents
+
+
+def _blocks(benchmark: DataFrame) -> Iterator:
+    """Broadcast the benchmark in blocks of about INDEX_CHARACTERS (at least one, if empty)."""
+    items = stage(benchmark.select("item_id", "text").where("text is not null").distinct(), "benchmark-items")
+    blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // INDEX_CHARACTERS + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield items.sparkSession.sparkContext.broadcast((rows["item_id"].to_pylist(), rows["text"].to_pylist()))
+
+
 def _searcher(shared):
     def run(batches):
         index = Index(*shared.value)

@@ -47,7 +47,7 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def describe(documents: DataFrame) -> DataFrame:
-    """Per document: doc_id, n_shingles, node (digest of the shingle set; null without shingles), signature."""
+    """Per document: doc_id, text_key (a hash), n_shingles, node (digest of the shingle set; null without shingles), signature."""
 
     def run(batches):
         for part in pieces(batches, "text", 1 << 22):
@@ -57,10 +57,11 @@ def describe(documents: DataFrame) -> DataFrame:
             values = pa.array(signatures(shingles, offsets).ravel())
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * COORDINATES, pa.int32()), values)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), lists], ["doc_id", "n_shingles", "node", "signature"]
+                [part.column("doc_id"), part.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), lists],
+                ["doc_id", "text_key", "n_shingles", "node", "signature"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node binary, signature array<int>")
+    return documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(run, "doc_id long, text_key long, n_shingles long, node binary, signature array<int>")
 
 
 def _sets(documents: DataFrame, carriers: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def link(documents: DataFrame) -> DataFrame:
-    """Near-duplicate groups: doc_id, n_shingles, component_id, kept; one row per row of ``documents``.
+    """Near-duplicate groups: doc_id, text_key, n_shingles, component_id, kept; one row per row of ``documents``.
 
     component_id is the smallest doc_id reachable over links, kept whether
     that is the row's own. Texts without words link with nothing. Rows that
@@ -144,7 +145,7 @@ def link(documents: DataFrame) -> DataFrame:
     named = members.join(least, "component").select("node", "component_id")
     result = described.drop("signature").join(named, "node", "left")
     result = result.withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return result.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return result.select("doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
@@ -209,3 +210,14 @@ def _remaining(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataF
     right = ready.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("most").alias("most_b"), F.col("component").alias("cb"), band(F.col("n")).alias("band"))
     pairs = left.join(right, ["key", "band"]).where("ca != cb and nb <= most_a and na <= most_b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def without_copies(documents: DataFrame) -> DataFrame:
+    """One document of every near-duplicate group, with all columns; a row that occurs twice stays once."""
+    key = {"id_key": F.coalesce("doc_id", F.lit(-(2**63))), "text_key": F.xxhash64("text")}
+    found = link(documents).withColumn("id_key", key["id_key"]).groupBy("id_key", "text_key").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    found = stage(found.where("not kept or rows > 1"), "near-dropped")
+    rows = documents.withColumns(key)
+    single = join_keys(rows, found.select("id_key", "text_key"), ["id_key", "text_key"], "left_anti")
+    repeated = join_keys(rows, found.where("kept").select("id_key", "text_key"), ["id_key", "text_key"], "left_semi")
+    return single.unionAll(repeated.dropDuplicates(["id_key", "text_key"])).select(documents.columns)

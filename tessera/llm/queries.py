@@ -28,7 +28,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document; learned from the labels of four fifths, the rest is held out."""
     documents = _read(spark, tables_dir, "documents")
     model = toxicity.learn(documents, _read(spark, tables_dir, "labels"), _fold(5) != 0)
-    return toxicity.score_documents(documents, model).select(
+    return toxicity.score_documents(documents.select("doc_id", "text"), model).select(
         "doc_id",
         (_fold(5) == 0).alias("held_out"),
         "score",
@@ -102,4 +102,4 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each group that is kept."""
-    return near_duplicates.link(_read(spark, tables_dir, "documents"))
+    return near_duplicates.link(_read(spark, tables_dir, "documents")).drop("text_key")

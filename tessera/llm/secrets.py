@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,3 +94,15 @@ def redacted(text: str, findings: list[dict], mark: str = "[REDACTED]") -> str:
             out += [text[at : item["start"]], mark]
         at = max(at, item["end"])
     return "".join([*out, text[at:]])
+
+
+def redact(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Replace the findings of each document's content (blob, findings) in its text; null texts stay null."""
+
+    @F.pandas_udf("string")
+    def apply(texts: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([t if f is None or t is None else redacted(t, list(f)) for t, f in zip(texts, found, strict=True)], dtype=object)
+
+    hits = stage(findings.where(F.size("findings") > 0).groupBy("blob").agg(F.first("findings").alias("findings")), "secret-hits")
+    rows = documents.withColumn("blob", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    return join_keys(rows, hits, ["blob"], "left").withColumn("text", apply("text", "findings")).select(documents.columns)

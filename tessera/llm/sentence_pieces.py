@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from tessera.llm.arrays import gather_ranges, pieces
+from tessera.llm.staging import columns_of
 from tessera.llm.vocabulary import PartIds
 
 BLANK = "▁"
@@ -194,7 +195,7 @@ def encode(documents: DataFrame, model_path: str, keep: tuple[str, ...] = ()) ->
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view("int32")))
             yield pa.RecordBatch.from_arrays([*map(part.column, names), lists], [*names, "ids"])
 
-    return documents.select(*names, "text").mapInArrow(run, _columns(documents.select(*names)) + ", ids array<int>")
+    return documents.select(*names, "text").mapInArrow(run, columns_of(documents.select(*names)) + ", ids array<int>")
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -209,8 +210,4 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
                 texts = model.decode(part.column("ids").flatten().to_numpy(zero_copy_only=False), sizes)
                 yield part.append_column("text", pa.array(texts, pa.string()))
 
-    return encoded.mapInArrow(run, _columns(encoded) + ", text string")
-
-
-def _columns(df: DataFrame) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
+    return encoded.mapInArrow(run, columns_of(encoded) + ", text string")

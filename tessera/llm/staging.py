@@ -30,3 +30,8 @@ def join_keys(df: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFr
     """
     small = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return df.join(F.broadcast(keys) if small else keys, on, how)
+
+
+def columns_of(df: DataFrame) -> str:
+    """The columns of ``df`` as a schema string, for functions that pass its rows on."""
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)

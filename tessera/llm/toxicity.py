@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrays import pieces
 from tessera.llm.shingles import shingle_sets
-from tessera.llm.staging import join_keys, stage
+from tessera.llm.staging import columns_of, join_keys, stage
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents used for learning, per class.
@@ -259,11 +259,12 @@ def score_batch(crf: Crf, texts: list[str | None], known: _Emissions | None = No
 
 
 def score_documents(documents: DataFrame, crf: Crf) -> DataFrame:
-    """Score every document: doc_id, score (0 to 1), toxic_spans.
+    """Score every document: its columns, score (0 to 1) and toxic_spans (which replace columns of those names).
 
     Null and empty texts get the score of a text without toxic tokens.
-    Repeated rows are scored alike; other columns of ``documents`` are ignored.
+    Repeated rows are scored alike.
     """
+    documents = documents.drop("score", "toxic_spans")
     model = documents.sparkSession.sparkContext.broadcast(crf)
 
     def score(batches):
@@ -271,10 +272,6 @@ def score_documents(documents: DataFrame, crf: Crf) -> DataFrame:
         for part in pieces(batches, "text"):
             scores, spans = score_batch(model.value, part.column("text").to_pylist(), known)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(scores, pa.float64()), pa.array(spans, kind)], ["doc_id", "score", "toxic_spans"]
-            )
+            yield part.append_column("score", pa.array(scores, pa.float64())).append_column("toxic_spans", pa.array(spans, kind))
 
-    return documents.select("doc_id", "text").mapInArrow(
-        score, "doc_id long, score double, toxic_spans array<struct<start:int,end:int>>"
-    )
+    return documents.mapInArrow(score, columns_of(documents) + ", score double, toxic_spans array<struct<start:int,end:int>>")
