@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from tessera.llm.arrays import gather_ranges, pieces
 from tessera.llm.staging import columns_of
-from tessera.llm.vocabulary import PartIds
+from tessera.llm.vocabulary import part_ids
 
 BLANK = "▁"
 NORMAL, BYTE = 1, 6  # kinds of pieces in a model file
@@ -189,7 +189,7 @@ def encode(documents: DataFrame, model_path: str, keep: tuple[str, ...] = ()) ->
     names = ["doc_id", *keep]
 
     def run(batches):
-        parts = PartIds(_model(model_path).encode_parts)
+        parts = part_ids(model_path, lambda path: _model(path).encode_parts)
         for part in pieces(batches, "text"):
             ids, offsets = parts([split(text or "") for text in part.column("text").to_pylist()])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view("int32")))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrays import pieces
 from tessera.llm.staging import stage
-from tessera.llm.vocabulary import PartIds
+from tessera.llm.vocabulary import part_ids
 
 MAGIC = b"TKN1"
 BLOCK = 8192
@@ -111,7 +111,7 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, vocabulary: in
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def save(batches):
-        encode = PartIds(tokenizer_parts(tokenizer_path))
+        encode = part_ids(tokenizer_path, tokenizer_parts)
         held: list[tuple] = []
         number = 0
         for part in pieces(batches, "text", 1 << 22):

@@ -10,13 +10,13 @@ from tessera.llm.arrays import gather_ranges
 
 
 class PartIds:
-    """Remembers the ids of text parts, so that each distinct part is encoded once per task.
+    """Remembers the ids of text parts, so that each distinct part is encoded once.
 
     ``encode`` turns a list of parts into lists of ids. When ``most`` parts
     are held, the memory is emptied and filled anew.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 500_000):
         self.encode, self.most = encode, most
         self._clear()
 
@@ -55,3 +55,13 @@ class PartIds:
 def _room(array: np.ndarray, size: int) -> np.ndarray:
     """``array``, at least ``size`` long."""
     return array if len(array) >= size else np.concatenate([array, np.zeros(max(size, 2 * len(array)) - len(array), array.dtype)])
+
+
+_KEPT: dict[str, PartIds] = {}
+
+
+def part_ids(path: str, load: Callable[[str], Callable[[list[str]], list[list[int]]]]) -> PartIds:
+    """The memory for the tokenizer stored at ``path``, kept for later tasks of the same Python worker."""
+    if path not in _KEPT:
+        _KEPT[path] = PartIds(load(path))
+    return _KEPT[path]
