@@ -19,7 +19,7 @@ from tessera.llm.staging import stage
 NUMBERED_TOGETHER = 100_000
 
 
-def assign(rows: DataFrame, shards: int, rounds: int = 8) -> DataFrame:
+def assign(rows: DataFrame, shards: int, rounds: int = 10) -> DataFrame:
     """Put rows into ``shards`` shards whose counts differ by one at most.
 
     ``rows`` has a column ``group``; rows with equal groups are linked, null
@@ -48,10 +48,10 @@ def _propagate(held: DataFrame, shards: int, total: int, rounds: int) -> DataFra
         every = held.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
         free = F.broadcast(every.join(load, "shard", "left").select("shard", (F.lit(quota) - F.coalesce("load", F.lit(0))).alias("free")))
         known = held.join(free, "shard")
-        best = known.where("free > 0").groupBy("group").agg(F.max(F.struct("held", "free", "shard")).alias("best"))
+        best = known.where(F.col("free") > quota // 50).groupBy("group").agg(F.max(F.struct("held", "free", "shard")).alias("best"))
         wishes = known.join(best, "group").where(
             (F.col("shard") != F.col("best.shard"))
-            & ((F.col("held") < F.col("best.held")) | ((F.col("held") == F.col("best.held")) & ((F.col("free") < F.col("best.free")) | (F.col("shard") < F.col("best.shard")))) | (F.col("free") <= 0))
+            & ((F.col("held") < F.col("best.held")) | ((F.col("held") == F.col("best.held")) & ((F.col("free") < F.col("best.free")) | (F.col("shard") < F.col("best.shard")))) | (F.col("free") < 0))
         )
         moves = wishes.select("group", "shard", F.col("best.shard").alias("to"), "held")
         wanted = moves.groupBy("to").agg(F.sum("held").alias("wanted"))
