@@ -58,7 +58,7 @@ def _propagate(held: DataFrame, shards: int, total: int, rounds: int) -> DataFra
         open_share = wanted.join(free.withColumnRenamed("shard", "to"), "to").select("to", F.least(F.lit(1.0), F.col("free") / F.col("wanted")).alias("share"))
         # Where not all can come, whole groups are admitted by lot; a part of a group only if it is large itself.
         lot = F.pmod(F.xxhash64("group", F.lit(number)), F.lit(1 << 20)) / F.lit(1 << 20)
-        part = F.when(F.col("share") >= 1, F.col("held")).when(F.col("held") > quota / 50, F.floor(F.col("held") * F.col("share"))).when(lot < F.col("share"), F.col("held")).otherwise(0)
+        part = F.when(F.col("share") >= 1, F.col("held")).when(F.col("held") > quota / 50, F.ceil(F.col("held") * F.col("share"))).when(lot < F.col("share"), F.col("held")).otherwise(0)
         granted = stage(moves.join(F.broadcast(open_share), "to").withColumn("moved", part.cast("long")).where("moved > 0"), "shard-moves")
         if granted.isEmpty():
             break
