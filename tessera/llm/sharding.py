@@ -40,7 +40,7 @@ def _propagate(held: DataFrame, shards: int, total: int, rounds: int) -> DataFra
 
     A shard offers its free places in proportion to the members that want to
     come, largest wish first by group; nobody moves to a shard holding fewer
-    of its group. Ends early when nobody moves.
+    of its group, nor away from one that its group all but fills. Ends early when nobody moves.
     """
     quota = total // shards
     for number in range(rounds):
@@ -48,9 +48,10 @@ def _propagate(held: DataFrame, shards: int, total: int, rounds: int) -> DataFra
         every = held.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"))
         free = F.broadcast(every.join(load, "shard", "left").select("shard", (F.lit(quota) - F.coalesce("load", F.lit(0))).alias("free")))
         known = held.join(free, "shard")
-        best = known.where(F.col("free") > quota // 50).groupBy("group").agg(F.max(F.struct("held", "free", "shard")).alias("best"))
+        best = known.where(F.col("free") > quota // 20).groupBy("group").agg(F.max(F.struct("held", "free", "shard")).alias("best"))
         wishes = known.join(best, "group").where(
             (F.col("shard") != F.col("best.shard"))
+            & (F.col("held") <= quota * 0.8)  # what a large group has filled stays
             & ((F.col("held") < F.col("best.held")) | ((F.col("held") == F.col("best.held")) & ((F.col("free") < F.col("best.free")) | (F.col("shard") < F.col("best.shard")))) | (F.col("free") < 0))
         )
         moves = wishes.select("group", "shard", F.col("best.shard").alias("to"), "held")

@@ -23,7 +23,7 @@ from tessera.llm.staging import columns_of, join_keys, stage
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents used for learning, per class.
-SAMPLE_PER_CLASS = 1500
+SAMPLE_PER_CLASS = 1200
 #: Cached emissions per Python worker.
 CACHE = 1_000_000
 
@@ -120,12 +120,12 @@ def fit(texts: list[str], toxic: list[int], rounds: int = 40) -> Crf:
     if not texts or len(set(toxic)) < 2:
         return crf
     texts, toxic = _without_copies(texts, toxic)
-    documents = [WORD.findall(text or "") for text in texts]
-    lexicon = _toxic_features(documents, toxic)
-    words = {word: n for n, word in enumerate(dict.fromkeys(w for d in documents for w in d))}
+    words: dict[str, int] = {}
+    documents = [np.array([words.setdefault(w, len(words)) for w in WORD.findall(text or "")], np.int32) for text in texts]
+    lexicon = _toxic_features(documents, toxic, [*words])
     table = [[name for name in features(word) if name[-1] == " " or name in lexicon] for word in words]
     marked = np.array([not lexicon.isdisjoint(row) for row in table], float)
-    sequences = _windows(documents, toxic, words, marked)
+    sequences = _windows(documents, toxic, marked)
     offsets = np.concatenate([[0], np.cumsum([len(s) for s in sequences])])
     used, ids = np.unique(np.concatenate(sequences), return_inverse=True)
     names: dict[str, int] = {}
@@ -157,7 +157,9 @@ def _without_copies(texts: list[str], toxic: list[int]) -> tuple[list[str], list
 
     Otherwise a toxic text with many copies would make its ordinary words look toxic.
     """
-    shingles, offsets = shingle_sets(pa.array(texts, pa.string()))
+    parts = [shingle_sets(part.column("text")) for part in pieces([pa.record_batch({"text": pa.array(texts, pa.large_string())})], "text")]
+    shingles = np.concatenate([found for found, _ in parts])
+    offsets = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in parts]))])
     first = np.zeros(len(shingles) + 1)
     first[np.unique(shingles, return_index=True)[1] + 1] = 1
     fresh = np.diff(np.cumsum(first)[offsets])
@@ -165,11 +167,11 @@ def _without_copies(texts: list[str], toxic: list[int]) -> tuple[list[str], list
     return [texts[k] for k in keep], [toxic[k] for k in keep]
 
 
-def _toxic_features(documents: list[list[str]], toxic: list[int]) -> set[str]:
+def _toxic_features(documents: list[np.ndarray], toxic: list[int], words: list[str]) -> set[str]:
     """Features of at least 1 % (and 5) of the toxic documents that are 30 times rarer in clean ones."""
     seen: tuple[Counter, Counter] = (Counter(), Counter())
-    for tokens, label in zip(documents, toxic, strict=True):
-        seen[label].update({name for word in set(tokens) for name in features(word)})
+    for ids, label in zip(documents, toxic, strict=True):
+        seen[label].update({name for k in np.unique(ids) for name in features(words[k])})
     bad = max(1, sum(toxic))
     odds = 30 * bad / max(1, len(toxic) - bad)
     found = {name for name, n in seen[1].items() if n >= max(5, 0.01 * bad) and n > odds * seen[0][name]}
@@ -177,11 +179,10 @@ def _toxic_features(documents: list[list[str]], toxic: list[int]) -> set[str]:
     return found - single  # a stem counts only if it stands for more than one word
 
 
-def _windows(documents, toxic, words, marked, width: int = 30, most: int = 6_000) -> list[np.ndarray]:
+def _windows(documents, toxic, marked, width: int = 30, most: int = 6_000) -> list[np.ndarray]:
     """Stretches of tokens to learn from: those with toxic tokens, and as many of clean documents."""
     found: tuple[list, list] = ([], [])
-    for tokens, label in zip(documents, toxic, strict=True):
-        ids = np.fromiter((words[w] for w in tokens), np.int64, len(tokens))
+    for ids, label in zip(documents, toxic, strict=True):
         for at in range(0, len(ids), width):
             part = ids[at : at + width]
             if label == 0 or marked[part].any():
@@ -193,7 +194,7 @@ def _calibrate(crf: Crf, documents, toxic: np.ndarray, words) -> None:
     """Logistic regression from the marginals' summary to the document label."""
     emissions = np.array([*map(_Emissions(crf).__getitem__, words)])
     offsets = np.concatenate([[0], np.cumsum([len(d) for d in documents])])
-    ids = np.fromiter((words[w] for d in documents for w in d), np.int64, offsets[-1])
+    ids = np.concatenate(documents)
     x = _summary(crf.marginals(emissions[ids], offsets), offsets)
     beta, weight = np.array([-2.0, 4.0, 0.0]), np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     for _ in range(25):
