@@ -25,14 +25,15 @@ def map_total(col: Column | str) -> Column:
 
 
 def map_mean(col: Column | str) -> Column:
-    """Mean of the values of a map; null for an empty map."""
+    """Mean of the known values of a map; null if there are none."""
     c = as_col(col)
-    return F.try_divide(map_total(c).cast("double"), F.size(F.map_values(c)))
+    return F.try_divide(map_total(c).cast("double"), F.array_size(F.array_compact(F.map_values(c))))
 
 
 def map_arg_max(col: Column | str) -> Column:
-    """Key of the largest value of a map; ties go to the smallest key."""
-    entries = F.transform(F.map_entries(as_col(col)), lambda e: F.struct((-e["value"]).alias("neg"), e["key"].alias("key")))
+    """Key of the largest known value of a map; ties go to the smallest key."""
+    known = F.filter(F.map_entries(as_col(col)), lambda e: e["value"].isNotNull())
+    entries = F.transform(known, lambda e: F.struct((-e["value"]).alias("neg"), e["key"].alias("key")))
     return F.array_min(entries)["key"]
 
 

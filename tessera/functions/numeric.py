@@ -22,7 +22,8 @@ def round_half_up(col: Column | str, digits: int = 0) -> Column:
 
 def python_mod(a: Column | str, b: Column | str) -> Column:
     """Modulo with the sign of the divisor, as Python's ``%``."""
-    return F.pmod(as_col(a), as_col(b))
+    divisor = as_col(b)
+    return (as_col(a) % divisor + divisor) % divisor
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

@@ -15,8 +15,11 @@ from tessera.functions._util import as_col
 
 
 def insert_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """Append rows; columns they omit are null."""
-    return target.unionByName(rows.select(*[c for c in rows.columns if c in target.columns]), allowMissingColumns=True)
+    """Append rows; columns they omit are null, columns the target lacks are an error."""
+    unknown = [c for c in rows.columns if c not in target.columns]
+    if unknown:
+        raise ValueError(f"the table has no columns {unknown}")
+    return target.unionByName(rows, allowMissingColumns=True)
 
 
 def apply_defaults(rows: DataFrame, defaults: Mapping[str, Column | object]) -> DataFrame:

@@ -241,7 +241,7 @@ def shoppers_with_orders(shoppers: DataFrame, orders: DataFrame) -> DataFrame:
         "order_id",
         "order_date",
         "status",
-        F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("line_count"),
+        F.coalesce(F.array_size("items"), F.lit(0)).cast("int").alias("line_count"),
     )
     nested = lookup_nest(
         shoppers.select("customer_id", "name"),

@@ -62,94 +62,94 @@ class SalesUpsertStore:
         p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{sub}")
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
+    def _log(self) -> DataFrame:
+        """Applied loads: load (1, 2, ...), batch_date and the latest ``ingested_at`` taken from that day."""
+        schema = "load int, batch_date date, through timestamp_ntz"
+        if not self._exists("applied"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.path}/applied")
+
     def applied(self) -> list:
         """Batch dates recorded as applied."""
-        if not self._exists("applied"):
-            return []
-        return sorted(r[0] for r in self.spark.read.parquet(f"{self.path}/applied").select("batch_date").distinct().collect())
+        return sorted(r[0] for r in self._log().select("batch_date").distinct().collect())
 
-    def apply(self, sales: DataFrame, stop_after: int | None = None) -> list:
-        """Apply every not yet applied batch (a calendar date of ``ingested_at``) of ``sales``.
+    def _last_load(self) -> int:
+        return self._log().agg(F.max("load")).first()[0] or 0
 
-        Batches are appended as partitions in one write, then logged. A
-        schema that differs from the sales table is rejected before anything
-        is written. ``stop_after`` applies only that many batches (the rest
-        stay for the next call). Returns the batch dates applied.
+    def apply(self, sales: DataFrame, stop_after: int | None = None) -> list:
+        """Apply what is new in ``sales``, by batch (a calendar date of ``ingested_at``).
+
+        New are lines of days not seen yet and lines that arrived later on a
+        day already applied, so applying the same lines again changes nothing.
+        The batches are appended as one numbered load, then logged. A schema
+        that differs from the sales table is rejected before anything is
+        written. ``stop_after`` applies only that many batches (the rest stay
+        for the next call). Returns the batch dates applied.
         """
         got = [(f.name, f.dataType.simpleString()) for f in sales.schema.fields]
         want = [(f.name, f.dataType.simpleString()) for f in self.schema.fields]
         if got != want:
             raise ValueError(f"batch schema {got} does not match the sales table {want}")
-        dated = sales.withColumn("batch_date", F.to_date("ingested_at"))
-        done = set(self.applied())
-        pending = sorted(r[0] for r in dated.select("batch_date").distinct().collect() if r[0] not in done)
-        if stop_after is not None:
-            pending = pending[:stop_after]
+        seen = F.broadcast(self._log().groupBy("batch_date").agg(F.max("through").alias("through")))  # one row per day
+        dated = sales.withColumn("batch_date", F.to_date("ingested_at")).join(seen, "batch_date", "left")
+        fresh = dated.where(F.col("through").isNull() | (F.col("ingested_at") > F.col("through"))).drop("through")
+        days = fresh.where("batch_date is not null").groupBy("batch_date").agg(F.max("ingested_at").alias("through"))
+        pending = sorted(tuple(r) for r in days.collect())[:stop_after]
         if not pending:
             return []
-        todo = dated.filter(F.col("batch_date").isin(pending))
+        todo = fresh.filter(F.col("batch_date").isin([day for day, _ in pending]))
         per_batch = latest_per_key(todo, ["batch_date", "sale_id"], TIE_ORDER)
+        load = self._last_load() + 1
         # Daily batches are grouped into month folders. Rows keep the balanced
         # partitioning of the reduction (no shuffle by month, which would put a
         # whole month in one task); sorting by month keeps one open file per task.
-        per_batch = per_batch.withColumn("batch_month", F.date_format("batch_date", "yyyy-MM"))
+        per_batch = per_batch.withColumns({"load": F.lit(load), "batch_month": F.date_format("batch_date", "yyyy-MM")})
         (
             per_batch.sortWithinPartitions("batch_month")
             .write.mode("append")
-            .partitionBy("batch_month")
+            .partitionBy("load", "batch_month")
             .parquet(f"{self.path}/changes")
         )
-        log = self.spark.createDataFrame([(d,) for d in pending], "batch_date date")
+        log = self.spark.createDataFrame([(load, *row) for row in pending], self._log().schema)
         log.write.mode("append").parquet(f"{self.path}/applied")
-        return pending
+        return [day for day, _ in pending]
 
-    def _latest_base(self):
-        """Date and path of the newest committed base, or ``(None, None)``."""
+    def _latest_base(self) -> int:
+        """Number of the last load in the newest committed base; 0 without one."""
         if not self._exists("base"):
-            return None, None
+            return 0
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(f"{self.path}/base")
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        best = None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                day = name.split("=", 1)[1]
-                best = day if best is None or day > best else best
-        return (best, f"{self.path}/base/through={best}") if best else (None, None)
+        found = [s.getPath() for s in fs.listStatus(root) if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+        return max((int(p.getName().split("=", 1)[1]) for p in found), default=0)
 
     def compact(self) -> str | None:
-        """Store the current table as a base through the last applied batch; reads then start from it.
+        """Store the current table as a base through the last load; reads then start from it.
 
         Change files stay in place (this store never deletes); later reads
-        skip the months the base already covers.
+        skip the loads the base already covers, whatever days they hold.
         """
-        done = self.applied()
-        if not done:
+        through = self._last_load()
+        if not through:
             return None
-        through = max(done).isoformat()
         path = f"{self.path}/base/through={through}"
-        if not self._exists(f"base/through={through}"):
+        if self._latest_base() != through:
             self.current().write.parquet(path)
         return path
 
     def current(self) -> DataFrame:
-        """One row per sale_id: its version from the latest applied batch."""
-        import datetime as dt
-
-        done = self.applied()
-        if not done:
+        """One row per sale_id: its version from the latest batch date."""
+        last = self._last_load()
+        if not last:
             return self.spark.createDataFrame([], self.schema)
-        base_day, base_path = self._latest_base()
-        changes = self.spark.read.parquet(f"{self.path}/changes").filter(F.col("batch_date").isin(done))
-        if base_day is None:
-            latest = latest_per_key(changes, ["sale_id"], ["batch_date", *TIE_ORDER])
-            return latest.select(*SALE_COLUMNS)
-        cut = dt.date.fromisoformat(base_day)
-        newer = changes.filter((F.col("batch_month") >= cut.strftime("%Y-%m")) & (F.col("batch_date") > F.lit(cut)))
-        base = self.spark.read.parquet(base_path).withColumn("batch_date", F.lit(cut))
-        rows = base.select(*SALE_COLUMNS, "batch_date").unionByName(newer.select(*SALE_COLUMNS, "batch_date"))
-        return latest_per_key(rows, ["sale_id"], ["batch_date", *TIE_ORDER]).select(*SALE_COLUMNS)
+        base = self._latest_base()
+        changes = self.spark.read.parquet(f"{self.path}/changes")
+        rows = changes.where((F.col("load") > base) & (F.col("load") <= last)).select(*SALE_COLUMNS)
+        if base:
+            rows = rows.unionByName(self.spark.read.parquet(f"{self.path}/base/through={base}").select(*SALE_COLUMNS))
+        dated = rows.withColumn("batch_date", F.to_date("ingested_at"))
+        return latest_per_key(dated, ["sale_id"], ["batch_date", *TIE_ORDER]).select(*SALE_COLUMNS)
 
 
 def land_sales_files(sales: DataFrame, path: str, files: int) -> DataFrame:

@@ -36,11 +36,11 @@ def vocabulary_stats(documents: DataFrame) -> DataFrame:
         ).otherwise(acc),
     )
     total_len = F.aggregate(w, F.lit(0).cast("bigint"), lambda acc, x: acc + F.length(x))
-    n = F.size(w)
+    n = F.array_size(w)
     return tokenized.select(
         "doc_id",
         F.coalesce(n, F.lit(0)).cast("bigint").alias("n_words"),
-        F.coalesce(F.size(F.array_distinct(F.transform(w, lambda x: F.lower(x)))), F.lit(0)).cast("bigint").alias(
+        F.coalesce(F.array_size(F.array_distinct(F.transform(w, lambda x: F.lower(x)))), F.lit(0)).cast("bigint").alias(
             "distinct_lower"
         ),
         F.when(n > 0, total_len / n).alias("mean_length"),

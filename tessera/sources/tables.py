@@ -55,12 +55,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+#: Table property that marks what register_table has made.
+OWNED = "tessera.registered"
+
+
 def register_table(spark: SparkSession, name: str, path: str, database: str | None = None, replace: bool = False) -> str:
     """Register Parquet files at ``path`` under ``name`` (an external table).
 
-    Creates the database if needed. An existing name is pointed at the new
-    location (or dropped and recreated with ``replace``); dropping an external
-    table never deletes its files.
+    Creates the database if needed. A name registered here before is pointed
+    at the new location (or dropped and recreated with ``replace``, which
+    leaves its files). A table made by anyone else is left alone: an error.
     """
     qualified = name
     if database:
@@ -68,14 +72,17 @@ def register_table(spark: SparkSession, name: str, path: str, database: str | No
         qualified = f"`{database}`.`{name}`"
     else:
         qualified = f"`{name}`"
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     exists = spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
+    if exists and OWNED not in {row["key"] for row in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}:
+        raise ValueError(f"{qualified} exists and was not registered by this library")
+    if exists and replace:
+        spark.sql(f"DROP TABLE {qualified}")
+        exists = False
     if exists:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.catalog.refreshTable(qualified.replace("`", ""))
     else:
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}' TBLPROPERTIES ('{OWNED}' = 'true')")
     return qualified
 
 
