@@ -29,6 +29,8 @@ MAGIC = b"TKN1"
 BLOCK = 8192
 #: Ids per file, about; a task that has more writes several files.
 FILE_IDS = 1 << 24
+#: Words whose ids a Python worker remembers.
+KNOWN_WORDS = 300_000
 #: Stands for a null doc_id in a file.
 NO_ID = -(2**63)
 
@@ -96,7 +98,23 @@ def tokenizer_parts(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
     with fs.FileSystem.from_uri(path)[0].open_input_file(fs.FileSystem.from_uri(path)[1]) as file:
         tokenizer = Tokenizer.from_str(file.readall().decode())
-    return lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+    known: dict[str, list[int]] = {}
+    ends = {end: tokenizer.encode(end, add_special_tokens=False).ids for end in ("", ".", ",")}
+
+    def encode(parts: list[str]) -> list[list[int]]:
+        # Letters and marks never share a token and case is dropped, so "The", "the" and "the." are one word to look up.
+        keys = []
+        for part in parts:
+            end = part[-1] if part[-1:] in (".", ",") and part[-2:-1].isalpha() else ""
+            word = part[:-1] if end else part
+            keys.append((word.lower() if word.isascii() and "<|" not in word else word, end))
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        new = list({word for word, _ in keys}.difference(known))
+        known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        return [known[word] + ends[end] for word, end in keys]
+
+    return encode
 
 
 def write(documents: DataFrame, tokenizer_path: str, folder: str, vocabulary: int, end_id: int) -> DataFrame:
