@@ -8,9 +8,10 @@ of near copies from producing all their pairs:
 * equal sets are one node, however many documents have them;
 * prefix filtering: of two signatures with T equal coordinates, one of the
   rarest (shared - T + 1) of each is among them, so only those are posted;
-* each node is first compared with the most typical node of its postings, and
-  postings whose nodes are then in one component are skipped. What remains is
-  compared in full, but for pairs whose sizes and shared shingles rule a link out.
+* each node is first compared with the most typical nodes of its postings, and
+  postings whose nodes are then in one component are skipped. A node that is
+  not linked with a typical text can only be linked with texts that share
+  something the typical one lacks, or that are smaller, so only those are compared.
 """
 
 from __future__ import annotations
@@ -135,9 +136,12 @@ def link(documents: DataFrame) -> DataFrame:
     postings = _postings(nodes)
     suspects = stage(nodes.join(postings.select("node").distinct(), "node", "left_semi"), "near-suspects")
     sets = stage(_sets(documents, suspects), "near-sets")
-    links = stage(_confirmed(_candidates(_typical(postings), suspects, best=True), sets), "near-links")
+    heads = stage(_compared(_typical(postings), suspects), "near-heads")
+    closest = heads.where(F.col("equal") >= MATCHES).groupBy("a").agg(F.max(F.struct("equal", "b")).alias("top"))
+    links = stage(_confirmed(closest.select("a", "top.b"), sets), "near-links")
     groups = components(links)
-    more = stage(_confirmed(_candidates(_remaining(postings, groups, sets), suspects, best=False), sets), "near-links")
+    pairs = _compared(_remaining(postings, heads, groups, sets), suspects).where(F.col("equal") >= MATCHES)
+    more = stage(_confirmed(stage(pairs.select("a", "b"), "near-candidates"), sets), "near-links")
     if not more.isEmpty():
         groups = components(links.unionAll(more))
     members = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -171,44 +175,77 @@ def _typical(postings: DataFrame) -> DataFrame:
     return pairs.select(F.col("node").alias("a"), F.col("head.node").alias("b")).distinct()
 
 
-def _candidates(pairs: DataFrame, nodes: DataFrame, best: bool) -> DataFrame:
-    """Pairs that share enough coordinates; with ``best`` only the closest partner of each a."""
+def _compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) with their number of equal coordinates."""
     one = nodes.select(F.col("node").alias("a"), F.col("signature").alias("one"))
     other = nodes.select(F.col("node").alias("b"), F.col("signature").alias("other"))
-    counted = pairs.join(one, "a").join(other, "b").select("a", "b", _equal_coordinates("one", "other").alias("equal"))
-    counted = counted.where(F.col("equal") >= MATCHES)
-    if best:
-        counted = counted.groupBy("a").agg(F.max(F.struct("equal", "b")).alias("top")).select("a", "top.b")
-    return stage(counted.select("a", "b"), "near-candidates")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", _equal_coordinates("one", "other").alias("equal"))
 
 
-def _remaining(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per pair (a, b): a, n (shingles of a), common (those in b too) and extras (those that b lacks)."""
+
+    def run(batches):
+        for batch in batches:
+            sizes, common, extras = [], [], []
+            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
+                x = one.values.to_numpy()
+                more = np.setdiff1d(x, other.values.to_numpy(), assume_unique=True)
+                sizes.append(len(x))
+                common.append(len(x) - len(more))
+                extras.append(more)
+            columns = [batch.column("a"), pa.array(sizes, pa.int64()), pa.array(common, pa.int64()), pa.array(extras, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "n", "common", "extras"])
+
+    joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
+    joined = joined.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
+    return joined.select("a", "one", "other").mapInArrow(run, "a binary, n long, common long, extras array<long>")
+
+
+def _remaining(postings: DataFrame, heads: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Every pair from different components that could still be linked.
 
-    Of two components in a posting at most one is its largest, so it is enough
-    to pair the nodes outside the largest with all others. A node of n
-    shingles, s of them found in other sets, has no link to a node of more
-    than 7/3 s - n; nodes are matched by bands of size within that reach.
+    Of two such nodes in a posting, at least one is outside the component of
+    the posting's typical node. Call it a, its closest typical node of another
+    component h, and let a have n shingles, c of them in h. A link with a node
+    of m shingles takes 3/7 (n + m) common ones. At most c of these are in h,
+    so either m is at most 7/3 c - n, or a shingle of a that h lacks is shared.
+    The first kind is matched by posting and band of size, the second by
+    shingle; of those, the rarest are enough (prefix filtering).
     """
-    named = postings.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    counts = named.groupBy("key", "component").agg(F.count(F.lit(1)).alias("held"))
-    largest = counts.groupBy("key").agg(F.max(F.struct("held", "component")).alias("top"), F.count(F.lit(1)).alias("components")).where("components > 1")
-    open_rows = stage(named.join(largest, "key").select("key", "node", "n", "component", (F.col("component") != F.col("top.component")).alias("outside")), "near-open")
-    known = join_keys(sets, stage(open_rows.select("node").distinct(), "near-open-nodes"), ["node"], "left_semi")
-    single = known.select("node", F.explode("shingles").alias("shingle"))
-    repeated = single.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("shingle")
-    found = stage(single.join(repeated, "shingle", "left_semi").groupBy("node").agg(F.count(F.lit(1)).alias("s")), "near-shared")
-    fraction = (100 + PERCENT) / PERCENT
-    most = F.least(F.floor(F.col("s") * fraction + 1e-6) - F.col("n"), F.floor(F.col("n") * 100 / PERCENT))
-    ready = open_rows.join(found, "node").withColumn("most", most).where(F.col("most") * 100 >= F.col("n") * PERCENT)
-    band = lambda size: F.floor(F.log(size.cast("double")) / F.log(F.lit(1.05)))
+    share = PERCENT / (100 + PERCENT)
+    of = lambda rows, node, name: rows.join(groups.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
+    foreign = of(of(heads, "a", "ca"), "b", "cb").where("ca != cb").groupBy("a", "ca").agg(F.max(F.struct("equal", "b")).alias("top"))
+    foreign = stage(foreign.select("a", "ca", "top.b"), "near-foreign")
+    outside = stage(_differences(foreign.select("a", "b"), sets).join(foreign.select("a", "ca"), "a"), "near-outside")
+
+    named = of(postings.select("key", "n", F.col("node").alias("b")), "b", "cb")
+    mixed = named.groupBy("key").agg(F.min("cb").alias("low"), F.max("cb").alias("high")).where("low != high").select("key")
+    named = stage(named.join(mixed, "key", "left_semi"), "near-open")
+
+    most = F.least(F.floor(F.col("common") / share + 1e-6) - F.col("n"), F.floor(F.col("n") * 100 / PERCENT))
     least = F.ceil(F.col("n") * PERCENT / 100)
-    left = ready.where("outside").select(
-        "key", F.col("node").alias("a"), F.col("n").alias("na"), F.col("most").alias("most_a"), F.col("component").alias("ca"),
-        F.explode(F.sequence(band(least), band(F.col("most")))).alias("band"),
+    band = lambda size: F.floor(F.log(size.cast("double")) / F.log(F.lit(1.05)))
+    smaller = outside.select("a", "ca", least.alias("least"), most.alias("most")).where("most >= least")
+    smaller = smaller.withColumn("band", F.explode(F.sequence(band(F.col("least")), band(F.col("most")))))
+    smaller = smaller.join(named.select("key", F.col("b").alias("a")), "a")
+    by_size = smaller.join(named.withColumn("band", band(F.col("n"))), ["key", "band"]).where("ca != cb and n between least and most")
+
+    extras = outside.select("a", "ca", "n", "common", F.explode("extras").alias("shingle"))
+    known = join_keys(sets, stage(named.select(F.col("b").alias("node"), "cb").distinct(), "near-open-nodes"), ["node"], "inner")
+    held = known.select(F.col("node").alias("b"), "cb", F.size("shingles").alias("m"), F.explode("shingles").alias("shingle"))
+    held = stage(held.join(extras.select("shingle").distinct(), "shingle", "left_semi"), "near-held")
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"), F.min("cb").alias("low"), F.max("cb").alias("high")).where("low != high")
+    rare = extras.join(common.select("shingle", "nodes"), "shingle").groupBy("a", "ca", "n", "common").agg(
+        F.sort_array(F.collect_list(F.struct("nodes", "shingle"))).alias("found")
+    )
+    needed = F.greatest(F.lit(1), least - F.col("common"))
+    rare = rare.where(F.size("found") >= needed).select(
+        "a", "ca", "n", (F.col("common") + F.size("found")).alias("reach"), F.explode(F.slice("found", F.lit(1), (F.size("found") - needed + 1).cast("int"))).alias("item")
     )
-    right = ready.select("key", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("most").alias("most_b"), F.col("component").alias("cb"), band(F.col("n")).alias("band"))
-    pairs = left.join(right, ["key", "band"]).where("ca != cb and nb <= most_a and na <= most_b")
+    rare = rare.select("a", "ca", "n", "reach", "item.shingle")
+    by_shingle = rare.join(held, "shingle").where(f"ca != cb and 100 * m >= {PERCENT} * n and 100 * n >= {PERCENT} * m and {100 + PERCENT} * reach >= {PERCENT} * (n + m)")
+    pairs = by_size.select("a", "b").unionAll(by_shingle.select("a", "b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
