@@ -136,11 +136,17 @@ def link(documents: DataFrame) -> DataFrame:
     postings = _postings(nodes)
     suspects = stage(nodes.join(postings.select("node").distinct(), "node", "left_semi"), "near-suspects")
     sets = stage(_sets(documents, suspects), "near-sets")
-    heads = stage(_compared(_typical(postings), suspects), "near-heads")
-    closest = heads.where(F.col("equal") >= MATCHES).groupBy("a").agg(F.max(F.struct("equal", "b")).alias("top"))
-    links = stage(_confirmed(closest.select("a", "top.b"), sets), "near-links")
+    heads = _compared(_typical(postings), suspects).where(F.col("equal") >= MATCHES)
+    closest = heads.groupBy("a").agg(F.max(F.struct("equal", "b")).alias("top")).select("a", "top.b")
+    links = stage(_confirmed(stage(closest, "near-candidates"), sets), "near-links")
     groups = components(links)
-    pairs = _compared(_remaining(postings, heads, groups, sets), suspects).where(F.col("equal") >= MATCHES)
+    outside = _outside(postings, groups, sets)
+    joining = stage(outside.where(f"100 * common >= {PERCENT} * (n + m - common)").select("a", "b"), "near-links")
+    if not joining.isEmpty():
+        links = links.unionAll(joining)
+        groups = components(links)
+        outside = _outside(postings, groups, sets)
+    pairs = _compared(_remaining(postings, outside, groups, sets), suspects).where(F.col("equal") >= MATCHES)
     more = stage(_confirmed(stage(pairs.select("a", "b"), "near-candidates"), sets), "near-links")
     if not more.isEmpty():
         groups = components(links.unionAll(more))
@@ -182,49 +188,78 @@ def _compared(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", _equal_coordinates("one", "other").alias("equal"))
 
 
-def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per pair (a, b): a, n (shingles of a), common (those in b too) and extras (those that b lacks)."""
+def _named(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the component of their node and its number of nodes."""
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    rows = rows.join(groups.join(sizes, "component"), "node", "left")
+    return rows.withColumns({"component": F.coalesce("component", "node"), "size": F.coalesce("size", F.lit(1))})
+
+
+def _representatives(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The most typical node of every component (component, b) from its members (component, node, weight).
+
+    That is the heaviest one; of several, the one whose shingles most of the others have.
+    """
+    most = members.groupBy("component").agg(F.max("weight").alias("weight"))
+    heaviest = members.join(most, ["component", "weight"]).select("component", "node")
+    tied = heaviest.groupBy("component").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+    tied = stage(tied, "near-heaviest")
+    several = stage(heaviest.join(tied.where("low != high").select("component"), "component", "left_semi"), "near-tied")
+    single = stage(several.join(sets, "node").select("component", "node", F.explode("shingles").alias("shingle")), "near-tied-shingles")
+    held = single.groupBy("component", "shingle").agg(F.count(F.lit(1)).alias("nodes"))
+    scores = single.join(held, ["component", "shingle"]).groupBy("component", "node").agg(F.sum("nodes").alias("score"))
+    best = scores.groupBy("component").agg(F.max(F.struct("score", "node")).alias("top")).select("component", F.col("top.node").alias("b"))
+    return tied.where("low = high").select("component", F.col("low").alias("b")).unionAll(best)
+
+
+def _outside(postings: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes that share a posting with a larger component, beside that component's most typical node.
+
+    Returns a, ca (its component), b (the typical node), n and m (their
+    numbers of shingles), common (those in both) and extras (those that b lacks).
+    """
 
     def run(batches):
         for batch in batches:
-            sizes, common, extras = [], [], []
+            figures, extras = [], []
             for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
-                x = one.values.to_numpy()
-                more = np.setdiff1d(x, other.values.to_numpy(), assume_unique=True)
-                sizes.append(len(x))
-                common.append(len(x) - len(more))
+                x, y = one.values.to_numpy(), other.values.to_numpy()
+                more = np.setdiff1d(x, y, assume_unique=True)
+                figures.append((len(x), len(y), len(x) - len(more)))
                 extras.append(more)
-            columns = [batch.column("a"), pa.array(sizes, pa.int64()), pa.array(common, pa.int64()), pa.array(extras, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "n", "common", "extras"])
-
+            counts = [pa.array(column, pa.int64()) for column in zip(*figures, strict=True)] or [pa.array([], pa.int64())] * 3
+            columns = [*(batch.column(name) for name in ("a", "ca", "b")), *counts, pa.array(extras, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "ca", "b", "n", "m", "common", "extras"])
+
+    named = stage(_named(postings, groups), "near-named")
+    largest = named.groupBy("key").agg(F.max(F.struct("size", "component")).alias("top"))
+    meets = named.join(largest, "key").where("component != top.component").groupBy("node", "component", "top").agg(F.count(F.lit(1)).alias("keys"))
+    chosen = meets.groupBy("node", "component").agg(F.max(F.struct("keys", "top")).alias("best"))
+    chosen = stage(chosen.select(F.col("node").alias("a"), F.col("component").alias("ca"), F.col("best.top.component").alias("component")), "near-chosen")
+    members = named.select("component", "node", "weight").distinct().join(chosen.select("component").distinct(), "component", "left_semi")
+    pairs = chosen.join(_representatives(members, sets), "component")
     joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("one")), "a")
     joined = joined.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("other")), "b")
-    return joined.select("a", "one", "other").mapInArrow(run, "a binary, n long, common long, extras array<long>")
+    return stage(joined.select("a", "ca", "b", "one", "other").mapInArrow(run, "a binary, ca binary, b binary, n long, m long, common long, extras array<long>"), "near-outside")
 
 
-def _remaining(postings: DataFrame, heads: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def _remaining(postings: DataFrame, outside: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Every pair from different components that could still be linked.
 
-    Of two such nodes in a posting, at least one is outside the component of
-    the posting's typical node. Call it a, its closest typical node of another
-    component h, and let a have n shingles, c of them in h. A link with a node
-    of m shingles takes 3/7 (n + m) common ones. At most c of these are in h,
-    so either m is at most 7/3 c - n, or a shingle of a that h lacks is shared.
-    The first kind is matched by posting and band of size, the second by
-    shingle; of those, the rarest are enough (prefix filtering).
+    Of two such nodes in a posting, at least one is outside the posting's
+    largest component. Call it a; ``outside`` compares it with a typical text
+    h. Let a have n shingles, c of them in h. A link with a node of m shingles
+    takes 3/7 (n + m) common ones. At most c of these are in h, so either m is
+    at most 7/3 c - n, or a shingle of a that h lacks is shared. The first
+    kind is matched by posting and band of size, the second by shingle; those
+    are tried from the rarest on, while enough others follow for a link.
     """
-    share = PERCENT / (100 + PERCENT)
-    of = lambda rows, node, name: rows.join(groups.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
-    foreign = of(of(heads, "a", "ca"), "b", "cb").where("ca != cb").groupBy("a", "ca").agg(F.max(F.struct("equal", "b")).alias("top"))
-    foreign = stage(foreign.select("a", "ca", "top.b"), "near-foreign")
-    outside = stage(_differences(foreign.select("a", "b"), sets).join(foreign.select("a", "ca"), "a"), "near-outside")
-
-    named = of(postings.select("key", "n", F.col("node").alias("b")), "b", "cb")
+    named = _named(postings, groups).select("key", "n", F.col("node").alias("b"), F.col("component").alias("cb"))
     mixed = named.groupBy("key").agg(F.min("cb").alias("low"), F.max("cb").alias("high")).where("low != high").select("key")
     named = stage(named.join(mixed, "key", "left_semi"), "near-open")
 
-    most = F.least(F.floor(F.col("common") / share + 1e-6) - F.col("n"), F.floor(F.col("n") * 100 / PERCENT))
     least = F.ceil(F.col("n") * PERCENT / 100)
+    most = F.least(F.floor(F.col("common") * (100 + PERCENT) / PERCENT + 1e-6) - F.col("n"), F.floor(F.col("n") * 100 / PERCENT))
     band = lambda size: F.floor(F.log(size.cast("double")) / F.log(F.lit(1.05)))
     smaller = outside.select("a", "ca", least.alias("least"), most.alias("most")).where("most >= least")
     smaller = smaller.withColumn("band", F.explode(F.sequence(band(F.col("least")), band(F.col("most")))))
@@ -235,16 +270,15 @@ def _remaining(postings: DataFrame, heads: DataFrame, groups: DataFrame, sets: D
     known = join_keys(sets, stage(named.select(F.col("b").alias("node"), "cb").distinct(), "near-open-nodes"), ["node"], "inner")
     held = known.select(F.col("node").alias("b"), "cb", F.size("shingles").alias("m"), F.explode("shingles").alias("shingle"))
     held = stage(held.join(extras.select("shingle").distinct(), "shingle", "left_semi"), "near-held")
-    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"), F.min("cb").alias("low"), F.max("cb").alias("high")).where("low != high")
-    rare = extras.join(common.select("shingle", "nodes"), "shingle").groupBy("a", "ca", "n", "common").agg(
+    shared = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("nodes"), F.min("cb").alias("low"), F.max("cb").alias("high")).where("low != high")
+    rare = extras.join(shared.select("shingle", "nodes"), "shingle").groupBy("a", "ca", "n", "common").agg(
         F.sort_array(F.collect_list(F.struct("nodes", "shingle"))).alias("found")
     )
-    needed = F.greatest(F.lit(1), least - F.col("common"))
-    rare = rare.where(F.size("found") >= needed).select(
-        "a", "ca", "n", (F.col("common") + F.size("found")).alias("reach"), F.explode(F.slice("found", F.lit(1), (F.size("found") - needed + 1).cast("int"))).alias("item")
-    )
-    rare = rare.select("a", "ca", "n", "reach", "item.shingle")
-    by_shingle = rare.join(held, "shingle").where(f"ca != cb and 100 * m >= {PERCENT} * n and 100 * n >= {PERCENT} * m and {100 + PERCENT} * reach >= {PERCENT} * (n + m)")
+    rare = rare.select("a", "ca", "n", (F.col("common") + F.size("found")).alias("reach"), F.posexplode("found").alias("before", "item"))
+    rare = rare.select("a", "ca", "n", (F.col("reach") - F.col("before")).alias("reach"), "item.shingle")
+    rare = rare.where(F.col("reach") * (100 + PERCENT) >= PERCENT * (F.col("n") + least))
+    able = f"{100 + PERCENT} * reach >= {PERCENT} * (n + m) and 100 * m >= {PERCENT} * n and 100 * n >= {PERCENT} * m"
+    by_shingle = rare.join(held, "shingle").where(f"ca != cb and {able}")
     pairs = by_size.select("a", "b").unionAll(by_shingle.select("a", "b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
