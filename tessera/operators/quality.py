@@ -16,7 +16,7 @@ def check_unique(df: DataFrame, keys: Sequence[str], primary: bool = False) -> D
     """Key values that occur in more than one row, with ``occurrences`` and ``distinct_rows``.
 
     SQL ``UNIQUE`` lets nulls repeat, so keys with a null are skipped unless
-    ``primary`` (then a null key is itself reported with reason ``null_key``).
+    ``primary``; then ``reason`` tells ``duplicate`` from ``null_key``.
     ``distinct_rows`` = 1 means the repeats are whole-row copies.
     """
     nonnull = None
@@ -34,7 +34,7 @@ def check_unique(df: DataFrame, keys: Sequence[str], primary: bool = False) -> D
     nulls = df.filter(~nonnull).select(*keys).withColumn("occurrences", F.lit(1).cast("bigint")).withColumn(
         "distinct_rows", F.lit(1).cast("bigint")
     )
-    return grouped.unionByName(nulls)
+    return grouped.withColumn("reason", F.lit("duplicate")).unionByName(nulls.withColumn("reason", F.lit("null_key")))
 
 
 def check_columns(df: DataFrame, key_cols: Sequence[str], rules: Mapping[str, Column]) -> DataFrame:

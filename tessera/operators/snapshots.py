@@ -1,15 +1,18 @@
 """Versioned tables on plain Parquet.
 
-A snapshot table is an ordinary Parquet table partitioned by ``snapshot_id``;
-every row also carries ``snapshot_ts`` and ``operation``. Each version is a
-complete copy of the table, so reading a version is a partition-pruned scan
-of one folder, and an old version keeps its own columns even after the schema
-changed. One writer at a time; there is no commit log.
+A snapshot table is an ordinary Parquet table partitioned by ``snapshot_id``
+and by the ``run`` that wrote it; every row also carries ``snapshot_ts`` and
+``operation``. Each version is a complete copy of the table, so reading a
+version is a scan of one folder, and an old version keeps its own columns even
+after the schema changed. A version counts once its write has ended, which an
+empty file ``_versions/<version>.<run>`` records; what a stopped write left is
+never read. One writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,37 +32,32 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self._written: set[int] = set()
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/snapshot_id={version}"
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path)
+    def _fs(self, path: str):
+        jpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self) -> list[int]:
-        """Version ids present, from the folder listing (no Spark job, no data read).
+    def _runs(self) -> dict[int, str]:
+        """The run that wrote each finished version."""
+        jpath, fs = self._fs(f"{self.path}/_versions")
+        names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+        return {int(version): run for version, run in (name.split(".") for name in names)}
 
-        A folder counts once the write that made it has committed (its
-        ``_SUCCESS`` marker or data files exist).
-        """
-        jpath, fs = self._fs()
-        if not fs.exists(jpath):
-            return []
-        found = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("snapshot_id="):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def _exists(self) -> bool:
-        jpath, fs = self._fs()
-        return fs.exists(jpath)
+    def _folder(self, version: int, run: str) -> str:
+        return f"{self.path}/snapshot_id={version}/run={run}"
+
+    def _record(self, versions, run: str) -> None:
+        for version in sorted(versions):
+            jpath, fs = self._fs(f"{self.path}/_versions/{version}.{run}")
+            fs.create(jpath, False).close()
+            self._written.add(version)
+
+    def versions(self) -> list[int]:
+        """Ids of all finished versions, from a folder listing (no Spark job, no data read)."""
+        return sorted(self._runs())
 
     def append(self, df: DataFrame, version: int, ts, operation: str) -> None:
         """Record ``df`` as ``version`` with its timestamp and operation name."""
-        if version in self._written:
+        if version in self._runs():
             raise ValueError(f"version {version} already written")
         ts_col = ts if not isinstance(ts, (str, dt.datetime)) else F.lit(ts).cast("timestamp_ntz")
         out = df.select(
@@ -67,8 +65,9 @@ class SnapshotTable:
             ts_col.cast("timestamp_ntz").alias("snapshot_ts"),
             F.lit(operation).alias("operation"),
         )
-        out.write.mode("errorifexists").parquet(self._version_path(version))
-        self._written.add(version)
+        run = uuid.uuid4().hex
+        out.write.parquet(self._folder(version, run))
+        self._record([version], run)
 
     def append_versions(self, df: DataFrame, timestamps: dict, operation: str) -> None:
         """Record several new versions in one write; ``df`` carries a ``snapshot_id`` column.
@@ -76,26 +75,29 @@ class SnapshotTable:
         ``timestamps`` maps each version id to its snapshot time.
         """
         new = set(timestamps)
-        if new & (self._written | set(self.versions())):
+        if new & set(self.versions()):
             raise ValueError(f"versions {sorted(new)} overlap existing ones")
+        run = uuid.uuid4().hex
         ts = F.create_map(*[x for v, t in sorted(timestamps.items()) for x in (F.lit(v), F.lit(t).cast("timestamp_ntz"))])
         out = df.select(
             *[F.col(f"`{c}`") for c in df.columns if c not in ("snapshot_ts", "operation")],
             ts[F.col("snapshot_id")].alias("snapshot_ts"),
             F.lit(operation).alias("operation"),
+            F.lit(run).alias("run"),
         )
-        out.write.mode("append").partitionBy("snapshot_id").parquet(self.path)
-        self._written |= new
+        out.write.mode("append").partitionBy("snapshot_id", "run").parquet(self.path)
+        self._record(new, run)
 
     def as_of(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (the latest when None), with the columns it had then."""
-        if version is None:
-            version = max(self.versions())
-        return self.spark.read.parquet(self._version_path(version)).drop("snapshot_ts", "operation")
+        runs = self._runs()
+        version = max(runs) if version is None else version
+        return self.spark.read.parquet(self._folder(version, runs[version])).drop("snapshot_ts", "operation")
 
     def history(self) -> DataFrame:
         """One row per version: id, time, operation and row count."""
-        df = self.spark.read.option("mergeSchema", "true").parquet(self.path)
+        folders = [self._folder(version, run) for version, run in self._runs().items()]
+        df = self.spark.read.option("basePath", self.path).option("mergeSchema", "true").parquet(*folders)
         return df.groupBy("snapshot_id", "snapshot_ts", "operation").agg(F.count(F.lit(1)).alias("row_count"))
 
     def rollback(self, version: int, as_of, new_version: int | None = None) -> int:
@@ -116,12 +118,12 @@ class SnapshotTable:
     def vacuum(self, as_of, hours: int = 168) -> list[int]:
         """Delete the folders of versions dropped by ``retention``; returns the versions removed."""
         removed = []
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        runs = self._runs()
         for v in self.retention(as_of, hours):
             if v not in self._written:
                 continue
-            jpath = jvm.org.apache.hadoop.fs.Path(self._version_path(v))
-            jpath.getFileSystem(conf).delete(jpath, True)
+            for made in (f"{self.path}/_versions/{v}.{runs[v]}", self._folder(v, runs[v])):
+                jpath, fs = self._fs(made)
+                fs.delete(jpath, True)
             removed.append(v)
         return removed

@@ -1,7 +1,7 @@
 """Clinic appointments on a bronze / silver / gold layout with versioned silver.
 
 Bronze holds the raw appointment loads: an initial load (batch 0) and later
-increments (batches 1..6) in which appointments reappear with a new status or
+increments (batches 1, 2, ...) in which appointments reappear with a new status or
 cost. Silver is built from the completed visits of batch 0, enriched with
 patient and hospital, and then every later batch is merged in order on
 ``appointment_id``; each applied batch is recorded as a new snapshot version,
@@ -81,8 +81,9 @@ def apply_batches(
     appointments: DataFrame,
     patients: DataFrame,
     hospitals: DataFrame,
-    batches: list[int],
+    batches: list[int] | None = None,
     stop_after: int | None = None,
+    every_version: bool = True,
 ) -> list[int]:
     """Build silver version 0 if missing, then merge each batch not yet recorded as a version.
 
@@ -93,7 +94,10 @@ def apply_batches(
     therefore written by one partitioned job: every row is copied to the
     versions it can belong to and the latest copy per version and
     appointment is kept. Work resumes after the last recorded version, so a
-    stopped run can simply be started again. Returns the versions written.
+    stopped run can simply be started again. ``batches`` defaults to all in the
+    table. Without ``every_version`` the missing batches are merged into one
+    version, numbered as the last of them, and no row is copied. Returns the
+    versions written.
     """
     done = set(snapshots.versions())
     written = []
@@ -105,22 +109,23 @@ def apply_batches(
         snapshots.append(health_silver(appointments, patients, hospitals), 0, batch_ts.get(0), "WRITE")
         written.append(0)
         done.add(0)
-    todo = [b for b in sorted(batches) if b not in done and b > max(done)]
+    todo = [b for b in sorted(batch_ts if batches is None else batches) if b not in done and b > max(done)]
     if stop_after is not None:
         todo = todo[: max(stop_after - len(written), 0)]
     if not todo:
         return written
+    versions = todo if every_version else todo[-1:]
     base = snapshots.as_of(max(done)).select(*SILVER_COLUMNS).withColumn("_from", F.lit(-1))
     later = clean_appointments(appointments).filter(
         F.col("load_batch").isin(todo) & (F.lower("status") != "pending")
     )
     changes = enrich(later, patients, hospitals).withColumn("_from", F.col("load_batch"))
     rows = base.unionByName(changes)
-    targets = F.filter(F.array(*[F.lit(v) for v in todo]), lambda v: v >= F.col("_from"))
+    targets = F.filter(F.array(*[F.lit(v) for v in versions]), lambda v: v >= F.col("_from"))
     copies = rows.withColumn("snapshot_id", F.explode(targets))
     latest = latest_per_key(copies, ["snapshot_id", "appointment_id"], ["_from"]).drop("_from")
-    snapshots.append_versions(latest, {b: batch_ts.get(b) for b in todo}, "MERGE")
-    return written + todo
+    snapshots.append_versions(latest, {b: batch_ts.get(b) for b in versions}, "MERGE")
+    return written + versions
 
 
 def merge_batch(silver: DataFrame, appointments: DataFrame, patients: DataFrame, hospitals: DataFrame, batch: int) -> DataFrame:
@@ -218,10 +223,14 @@ def clinic_patient_spend(appointments: DataFrame, patients: DataFrame, spend: fl
     return per.join(names, "patient_id", "inner").select("patient_id", "name", "total_cost", "appointments")
 
 
-# ---------------------------------------------------------------- jobs
-
-ALL_BATCHES = [1, 2, 3, 4, 5, 6]
+#: Tables rebuilt from every new silver version.
+GOLD_REPORTS = {
+    "hospital_revenue": hospital_revenue,
+    "patients_per_region": patients_per_region,
+    "top_diagnoses": top_diagnoses,
+}
 
+# ---------------------------------------------------------------- jobs
 
 def _inputs(spark: SparkSession, tables_dir: str):
     return (
@@ -231,15 +240,15 @@ def _inputs(spark: SparkSession, tables_dir: str):
     )
 
 
-def build_versions(spark: SparkSession, tables_dir: str, name: str) -> SnapshotTable:
-    """Build silver version 0 and merge every later batch as its own version, in a new folder.
+def build_versions(spark: SparkSession, tables_dir: str, name: str, every_version: bool = True) -> SnapshotTable:
+    """Build silver version 0 and merge every later batch, by default as its own version, in a new folder.
 
     The raw loads are read in place; ``health_silver_job`` shows the variant
     that lands bronze copies first.
     """
     out = new_work_path(spark, name)
     snapshots = SnapshotTable(spark, f"{out}/silver")
-    apply_batches(snapshots, *_inputs(spark, tables_dir), ALL_BATCHES)
+    apply_batches(snapshots, *_inputs(spark, tables_dir), every_version=every_version)
     return snapshots
 
 
@@ -256,12 +265,16 @@ def health_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def health_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver after merging batches 1..6 in order (one version per batch)."""
-    return build_versions(spark, tables_dir, "health_incremental_upsert").as_of()
+    """Silver after merging all later batches in order (one version per batch); the gold tables are rebuilt from it."""
+    snapshots = build_versions(spark, tables_dir, "health_incremental_upsert")
+    silver = snapshots.as_of()
+    for name, report in GOLD_REPORTS.items():
+        report(silver).write.parquet(f"{snapshots.path.rsplit('/', 1)[0]}/gold/{name}")
+    return silver
 
 
 def _gold(spark: SparkSession, tables_dir: str, name: str, report) -> DataFrame:
-    snapshots = build_versions(spark, tables_dir, name)
+    snapshots = build_versions(spark, tables_dir, name, every_version=False)
     path = snapshots.path.rsplit("/", 1)[0] + "/gold"
     report(snapshots.as_of()).write.parquet(path)
     return spark.read.parquet(path)
@@ -284,12 +297,12 @@ def health_top_diagnoses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def health_diagnosis_costs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost figures and total-cost rank per diagnosis."""
-    return diagnosis_costs(build_versions(spark, tables_dir, "health_diagnosis_costs").as_of())
+    return diagnosis_costs(build_versions(spark, tables_dir, "health_diagnosis_costs", every_version=False).as_of())
 
 
 def health_monthly_visits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly visit trend over the latest silver."""
-    return monthly_visits(build_versions(spark, tables_dir, "health_monthly_visits").as_of())
+    return monthly_visits(build_versions(spark, tables_dir, "health_monthly_visits", every_version=False).as_of())
 
 
 def _history(snapshots: SnapshotTable) -> DataFrame:

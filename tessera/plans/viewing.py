@@ -18,6 +18,12 @@ def views_per_movie(history: DataFrame, movies: DataFrame) -> DataFrame:
     return views.join(movies.select("movie_id", "title", "genre", "rating"), "movie_id", "inner")
 
 
+def top_rated_titles(movies: DataFrame, k: int = 2) -> DataFrame:
+    """The ``k`` best-rated titles of the catalog, watched or not (ties to the smaller id)."""
+    rated = movies.filter(F.col("rating").isNotNull()).select("movie_id", "title", "genre", "rating")
+    return top_k(rated, [F.desc("rating"), F.asc("movie_id")], k)
+
+
 def watch_popularity(history: DataFrame, movies: DataFrame) -> DataFrame:
     """Per watched movie: views, rank by views, its genre's views and titles, and flags for the headline answers.
 
@@ -26,16 +32,15 @@ def watch_popularity(history: DataFrame, movies: DataFrame) -> DataFrame:
     """
     per_movie = views_per_movie(history, movies)
     per_genre = per_movie.groupBy("genre").agg(F.sum("views").alias("genre_views"))
-    titles = movies.groupBy("genre").agg(F.count(F.lit(1)).alias("genre_titles"))
+    titles = movies.groupBy(F.col("genre").alias("_tg")).agg(F.count(F.lit(1)).alias("genre_titles"))
+    figures = per_genre.withColumnRenamed("genre", "_vg")
     top_movie = top_k(per_movie, [F.desc("views"), F.asc("movie_id")], 1).select("movie_id", F.lit(True).alias("_tm"))
     most = top_k(per_genre, [F.desc("genre_views"), F.asc("genre")], 1).select(F.col("genre").alias("_mg"))
     least = top_k(per_genre, [F.asc("genre_views"), F.asc("genre")], 1).select(F.col("genre").alias("_lg"))
-    best_rated = top_k(movies.filter(F.col("rating").isNotNull()), [F.desc("rating"), F.asc("movie_id")], 2).select(
-        "movie_id", F.lit(True).alias("_br")
-    )
+    best_rated = top_rated_titles(movies).select("movie_id", F.lit(True).alias("_br"))
     out = (
-        per_movie.join(per_genre, "genre", "left")
-        .join(titles, "genre", "left")
+        per_movie.join(figures, F.col("genre").eqNullSafe(F.col("_vg")), "left")
+        .join(titles, F.col("genre").eqNullSafe(F.col("_tg")), "left")
         .join(top_movie, "movie_id", "left")
         .join(best_rated, "movie_id", "left")
         .join(most, F.col("genre").eqNullSafe(F.col("_mg")), "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import map_arg_max, map_mean, python_mod
 from tessera.operators.changes import insert_rows
+from tessera.operators.snapshots import SnapshotTable
 from tessera.plans.orders import shoppers_with_orders
 from tessera.plans.sales_loads import SalesUpsertStore
 from tessera.sources.tables import register_table
@@ -60,3 +61,15 @@ def test_missing_items_are_no_lines(spark):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert [o["line_count"] for v in found if isinstance(v, list) for o in v] == [0]
+
+
+def test_half_written_version_does_not_count(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")], "id int, v string")
+    table = SnapshotTable(spark, f"{scratch}/stopped")
+    table.append(rows, 0, "2025-01-01 00:00:00", "WRITE")
+    rows.write.parquet(f"{scratch}/stopped/snapshot_id=1/run=stopped")  # a write that never reached its end
+    later = SnapshotTable(spark, f"{scratch}/stopped")
+    assert later.versions() == [0]
+    later.append(rows.unionAll(rows), 1, "2025-02-01 00:00:00", "MERGE")
+    assert later.as_of(1).count() == 2
+    assert {r["snapshot_id"]: r["row_count"] for r in later.history().collect()} == {0: 1, 1: 2}
