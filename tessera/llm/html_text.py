@@ -4,6 +4,7 @@ Text blocks pass points for length and commas to the elements around them;
 an element's points are discounted by its share of link text. The best
 container is kept with those of its siblings that read like text, after
 menus, headers, footers, sidebars, forms, adverts, notices and comments are cut.
+What looks like one of these but holds the article itself is only a frame around it and stays.
 """
 
 from __future__ import annotations
@@ -30,48 +31,66 @@ _ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?"
 # Elements that stand inside a line of text and don't end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold the article's text.
+# Elements that seldom hold the article's text.
 DROPPED = frozenset("head nav footer aside form button menu dialog input".split())
 # An opening tag of the key ends open elements of these names, up to the nearest of the barriers.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 BARRIERS = frozenset("ul ol dl table body article main section div".split())
-# Words of class, id and role that mark what surrounds an article.
+# Names in class, id and role that mark what surrounds an article, also when joined: "cookie-notice".
 BOILERPLATE = frozenset(
     "ad ads adv advert advertisement adverts banner sponsor sponsored promo promotion sidebar aside menu menubar nav navbar navigation navigator "
     "breadcrumb breadcrumbs footer header masthead comment comments commentlist disqus respond reply replies cookie cookies consent gdpr notice alert "
     "notification popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended widget toolbar "
     "search complementary contentinfo dialog pagination pager tags copyright disclaimer hidden".split()
 )
+# Words that leave the sense of such a name as it is: "site-footer", but not "no-sidebar" or "content-sidebar-wrap".
+NEUTRAL = frozenset(
+    "site page main global primary secondary top bottom left right post posts entry article articles story item items block box bar section area "
+    "list links link buttons button icons inner body text title form wrap wrapper container".split()
+)
+# What has prose of its own, often more than the article: its length doesn't show that it holds the article.
+APART = frozenset("nav footer aside dialog menu".split())
+APART_NAMES = frozenset(
+    "ad ads adv advert advertisement adverts banner sponsor sponsored promo promotion comment comments commentlist disqus respond reply replies footer "
+    "cookie cookies consent gdpr notice alert notification popup modal dialog newsletter subscribe subscription signup related recommended copyright disclaimer".split()
+)
 
 
 class Element:
-    """An element of the page tree with the text it holds."""
+    """An element of the page tree with the text it holds; ``mark`` says what it looks like: "", "frame" or "apart"."""
 
-    __slots__ = ("children", "cut", "links", "name", "parent", "points", "size")
+    __slots__ = ("children", "cut", "links", "mark", "name", "parent", "points", "size")
 
-    def __init__(self, name: str, parent: Element | None, cut: bool):
-        self.name, self.parent, self.cut = name, parent, cut
+    def __init__(self, name: str, parent: Element | None, mark: str):
+        self.name, self.parent, self.mark, self.cut = name, parent, mark, False
         self.children: list[Element | str] = []
         self.points, self.size, self.links = 0.0, 0, 0
 
 
-def _is_boilerplate(name: str, attributes: str, article: bool) -> bool:
-    if name in DROPPED or (name == "header" and not article):
-        return True
+def _mark(name: str, attributes: str, article: bool) -> str:
+    if name in APART:
+        return "apart"
+    found = "frame" if name in DROPPED or (name == "header" and not article) else ""
     if not attributes.strip() or name in ("html", "body", "article", "main"):
-        return False
+        return found
     for key, value in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and "display:none" in value.replace(" ", "")):
-            return True
-        if key in ("class", "id", "role") and not BOILERPLATE.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            found = "frame"
+        elif key in ("class", "id", "role"):
+            for whole in value.split():
+                words = set(re.findall(r"[^\W\d_]+", whole))
+                if words <= BOILERPLATE | NEUTRAL and not words.isdisjoint(BOILERPLATE):
+                    if not words.isdisjoint(APART_NAMES):
+                        return "apart"
+                    found = "frame"
+    return found
 
 
 def parse(html: str) -> Element:
     """Build the tree of block elements; a block is a text run between block tags, with white space as one space."""
-    root = at = Element("html", None, False)
+    root = at = Element("html", None, "")
+    elements, blocks = [root], []
     run: list[str] = []
     linked = in_link = 0
     last = 0
@@ -80,9 +99,9 @@ def parse(html: str) -> Element:
         nonlocal linked
         text = " ".join(unescape("".join(run)).split())
         run.clear()
-        if text and not at.cut:
+        if text:
             at.children.append(text)
-            _award(at, text, min(linked, len(text)))
+            blocks.append((at, text, min(linked, len(text))))
         linked = 0
 
     for match in _MARKUP.finditer(html):
@@ -99,9 +118,7 @@ def parse(html: str) -> Element:
                 run.append(" ")
             elif name == "a":
                 in_link = int(not ending)
-            elif not ending and _is_boilerplate(name, match[4] or match[7] or "", True):
-                pass  # an inline element ends no block, so its text stays with the line
-            continue
+            continue  # an inline element ends no block, so its text stays with the line
         close()
         if ending:
             up = at
@@ -120,19 +137,68 @@ def parse(html: str) -> Element:
         inside, up = False, at
         while up is not None and not inside:
             inside, up = up.name in ("article", "main"), up.parent
-        child = Element(name, at, at.cut or _is_boilerplate(name, match[4] or match[7] or "", inside))
+        child = Element(name, at, _mark(name, match[4] or match[7] or "", inside))
         at.children.append(child)
+        elements.append(child)
         if name not in VOID:
             at = child
         in_link = 0
     run.append(html[last:])
     close()
+    _cut(elements, blocks)
+    for at, text, linked in blocks:
+        if not at.cut:
+            _award(at, text, linked)
     return root
 
 
+def _worth(text: str) -> float:
+    return 1 + text.count(",") + min(len(text) / 100, 3)
+
+
+def _cut(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Cut the marked elements with all they hold, except those around the article.
+
+    These hold <main>, or the <article> with the most points unless the unmarked
+    text outweighs it by far, or most of the page's points unless an unmarked
+    <article> or <main> has a fair part. Text that stands apart, such as
+    comments, counts only if nothing else would be left.
+    """
+    if not any(item.mark for item in elements):
+        return
+    marked, apart = set(), set()  # elements inside of such, or such themselves
+    for item in elements:
+        if item.mark or item.parent in marked:
+            marked.add(item)
+        if item.name != "main" and (item.mark == "apart" or item.parent in apart):
+            apart.add(item)
+    worth = [(at, _worth(text) * (1 - linked / len(text))) for at, text, linked in blocks]
+    for passed in (apart, set()):
+        points = dict.fromkeys(elements, 0.0)
+        for at, value in worth:
+            points[at] += value * (at not in passed)
+        free = sum(points[item] for item in elements if item not in marked)
+        for item in reversed(elements[1:]):
+            points[item.parent] += points[item]
+        holders = [item for item in elements if item.name == "main" and points[item]]
+        article = max((item for item in elements if item.name == "article"), key=points.get, default=None)
+        if article and points[article] and 4 * points[article] >= free:
+            holders.append(article)
+        open_article = max((points[item] for item in elements if item.name in ("article", "main") and item not in marked), default=0)
+        kept = {item for item in elements if points[item] > max(points[elements[0]] / 2, 10 * open_article)}
+        for item in holders:
+            while item is not None:
+                kept.add(item)
+                item = item.parent
+        for item in elements[1:]:
+            item.cut = item.parent.cut or bool(item.mark and item not in kept)
+        if any(value and not at.cut for at, value in worth):
+            return
+
+
 def _award(at: Element, text: str, linked: int) -> None:
     """Pass a block's points to its element and, halving, to those above; lengths go up in full."""
-    share, up = 1 + text.count(",") + min(len(text) / 100, 3), at
+    share, up = _worth(text), at
     if at.name == "p" and at.parent is not None:
         up = at.parent  # a paragraph is no container of its own
         at.size += len(text)
