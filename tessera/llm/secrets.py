@@ -18,7 +18,22 @@ from tessera.llm.arrays import pieces
 from tessera.llm.staging import join_keys, stage
 
 #: Change this whenever a rule changes, so that known blobs are scanned again.
-RULE_VERSION = "2"
+RULE_VERSION = "3"
+
+# A private key is its BEGIN line with what follows of header lines, base64 and the END line; prose after a BEGIN line is no part of it.
+# Between the lines can stand line ends, also written as \n, quotes and other signs, and a few short runs such as line numbers.
+_SIGN = r"(?:\\[rnt]|<br\s*+/?>|[^A-Za-z0-9+/=<\\-]|[<\\]|-(?!-))"
+_BETWEEN = rf"{_SIGN}*+(?:[A-Za-z0-9+/=]{{1,4}}+{_SIGN}++){{0,3}}"
+_LINE_END = r"[ \t]*+(?:\r?\n|\\r\\n|\\n)[ \t]*+"
+_KEY_HEADERS = rf"(?:{_BETWEEN}(?:Proc-Type|DEK-Info):\s*+[\w,-]++|{_LINE_END}[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+)*+"
+_KEY_END = rf"{_BETWEEN}-{{5,}}END [A-Z ]*PRIVATE KEY-----"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    rf"{_KEY_HEADERS}(?:(?:{_LINE_END})++[A-Za-z0-9+/]++={{0,2}})*+{_KEY_END}"  # short lines are base64 if the END line follows
+    rf"|{_KEY_HEADERS}(?:{_BETWEEN}[A-Za-z0-9+/]{{40,}}+={{0,2}})++"
+    rf"(?:(?:{_BETWEEN}[A-Za-z0-9+/]++={{0,2}})?{_KEY_END}|{_BETWEEN}(?=[A-Za-z]*[0-9+/=])[A-Za-z0-9+/]{{8,}}+={{0,2}})?"
+    r")?"
+)
 
 # kind: (pattern, group whose length counts, least length); a match that is too short is dropped.
 BASE_RULES = {
@@ -27,7 +42,7 @@ BASE_RULES = {
     "hex": (re.compile(r"[0-9a-f]+"), 0, 16),
 }
 MORE_RULES = {
-    "private_key": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"), 0, 1),
+    "private_key": (re.compile(_PRIVATE_KEY), 0, 1),
     "code_host": (re.compile(r"\bgh[pousr]_[A-Za-z0-9]{36,}"), 0, 1),
     "web_token": (re.compile(r"\beyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"), 0, 1),
 }
