@@ -66,7 +66,7 @@ def describe(documents: DataFrame) -> DataFrame:
 
 
 def _sets(documents: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Full shingle sets (node, shingles) of the nodes whose carriers (doc_id, node) are given."""
+    """Full shingle sets (node, shingles) of the nodes whose carriers (doc_id, text_key) are given; without an id, the text is found by its hash."""
 
     def run(batches):
         for part in pieces(batches, "text"):
@@ -76,7 +76,9 @@ def _sets(documents: DataFrame, carriers: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.binary()), lists], ["node", "shingles"])
 
     rows = join_keys(documents.select("doc_id", "text"), carriers.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    return rows.mapInArrow(run, "node binary, shingles array<long>")
+    nameless = documents.where("doc_id is null").select(F.xxhash64("text").alias("text_key"), "text")
+    nameless = join_keys(nameless, carriers.where("doc_id is null").select("text_key"), ["text_key"], "left_semi").dropDuplicates(["text_key"])
+    return rows.select("text").unionAll(nameless.select("text")).mapInArrow(run, "node binary, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -126,11 +128,12 @@ def link(documents: DataFrame) -> DataFrame:
     component_id is the smallest doc_id reachable over links, kept whether
     that is the row's own. Texts without words link with nothing. Rows that
     repeat a doc_id with another text take part with each text; null ids are
-    passed over when the smallest is sought.
+    passed over when the smallest is sought. Of a group without any id, one
+    text is kept.
     """
     described = stage(describe(documents), "near-described")
     nodes = described.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")
     )
     nodes = stage(nodes, "near-nodes")
     postings = _postings(nodes)
@@ -150,12 +153,14 @@ def link(documents: DataFrame) -> DataFrame:
     more = stage(_confirmed(stage(pairs.select("a", "b"), "near-candidates"), sets), "near-links")
     if not more.isEmpty():
         groups = components(links.unionAll(more))
-    members = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = members.join(least, "component").select("node", "component_id")
+    members = nodes.select("node", "doc_id", "text_key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("text_key").alias("least_key"))
+    named = members.drop("text_key").join(least, "component").select("node", "component_id", "least_key")
     result = described.drop("signature").join(named, "node", "left")
     result = result.withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-    return result.select("doc_id", "text_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    chosen = F.col("component_id").isNotNull() | F.col("node").isNull() | (F.col("text_key") == F.col("least_key"))
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")) & chosen
+    return result.select("doc_id", "text_key", "n_shingles", "component_id", kept.alias("kept"))
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
