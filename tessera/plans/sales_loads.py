@@ -79,8 +79,9 @@ class SalesUpsertStore:
     def apply(self, sales: DataFrame, stop_after: int | None = None) -> list:
         """Apply what is new in ``sales``, by batch (a calendar date of ``ingested_at``).
 
-        New are lines of days not seen yet and lines that arrived later on a
-        day already applied, so applying the same lines again changes nothing.
+        New are lines of days not seen yet and, on a day already applied, lines
+        that replace or add to the stored ones, whenever they were ingested; so
+        applying the same lines again changes nothing.
         The batches are appended as one numbered load, then logged. A schema
         that differs from the sales table is rejected before anything is
         written. ``stop_after`` applies only that many batches (the rest stay
@@ -90,16 +91,20 @@ class SalesUpsertStore:
         want = [(f.name, f.dataType.simpleString()) for f in self.schema.fields]
         if got != want:
             raise ValueError(f"batch schema {got} does not match the sales table {want}")
-        seen = F.broadcast(self._log().groupBy("batch_date").agg(F.max("through").alias("through")))  # one row per day
-        dated = sales.withColumn("batch_date", F.to_date("ingested_at")).join(seen, "batch_date", "left")
-        fresh = dated.where(F.col("through").isNull() | (F.col("ingested_at") > F.col("through"))).drop("through")
+        fresh = sales.withColumn("batch_date", F.to_date("ingested_at"))
+        last = self._last_load()
+        if last:
+            stored = self.spark.read.parquet(f"{self.path}/changes").where(F.col("load") <= last).select(fresh.columns)
+            best = latest_per_key(stored.unionByName(fresh), ["batch_date", "sale_id"], TIE_ORDER).alias("best")
+            same = [F.col(f"best.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in fresh.columns]
+            fresh = best.join(stored.alias("stored"), same, "left_anti")
         days = fresh.where("batch_date is not null").groupBy("batch_date").agg(F.max("ingested_at").alias("through"))
         pending = sorted(tuple(r) for r in days.collect())[:stop_after]
         if not pending:
             return []
         todo = fresh.filter(F.col("batch_date").isin([day for day, _ in pending]))
         per_batch = latest_per_key(todo, ["batch_date", "sale_id"], TIE_ORDER)
-        load = self._last_load() + 1
+        load = last + 1
         # Daily batches are grouped into month folders. Rows keep the balanced
         # partitioning of the reduction (no shuffle by month, which would put a
         # whole month in one task); sorting by month keeps one open file per task.

@@ -27,6 +27,15 @@ def test_a_second_load_of_a_day_keeps_every_sale(spark, scratch):
     assert sorted(r["sale_id"] for r in store.current().collect()) == [1, 2]
 
 
+def test_a_line_that_comes_late_with_an_earlier_time_is_kept(spark, scratch):
+    store = SalesUpsertStore(spark, f"{scratch}/sales")
+    store.apply(sale(store, 1, 5, 15))
+    late = sale(store, 2, 5, 9).unionAll(sale(store, 3, 5, 15)).unionAll(sale(store, 1, 5, 9, 8))
+    assert store.apply(late) == [dt.date(2024, 1, 5)]
+    assert store.apply(late) == []
+    assert sorted((r["sale_id"], r["quantity_sold"]) for r in store.current().collect()) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_an_older_day_counts_after_compaction(spark, scratch):
     store = SalesUpsertStore(spark, f"{scratch}/sales")
     store.apply(sale(store, 1, 9, 9, 5))
