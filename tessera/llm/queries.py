@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, fingerprints, html_text, language, near_duplicates, secrets, sentence_pieces, sharding, toxicity
+from tessera.llm import (
+    clusters,
+    conversations,
+    decontamination,
+    fingerprints,
+    html_text,
+    language,
+    licenses,
+    near_duplicates,
+    secrets,
+    sentence_pieces,
+    sharding,
+    toxicity,
+)
 from tessera.llm import token_files as tokens
 from tessera.sources.storage import new_work_path
 
@@ -103,3 +116,27 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents and the one of each group that is kept."""
     return near_duplicates.link(_read(spark, tables_dir, "documents")).drop("text_key")
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document; words are rare or common by all documents."""
+    documents = _read(spark, tables_dir, "documents")
+    found = licenses.scan(documents, licenses.learn(documents))
+    labels = lambda *lists: F.array_join(F.array_sort(F.array_distinct(F.concat(*(F.transform(x, lambda f: f["label"]) for x in lists)))), ",")
+    word = F.transform("phrases", lambda f: f["word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(word).alias("first_word"),
+        F.array_max(word).alias("last_word"),
+        labels("phrases").alias("base_labels"),
+        labels("phrases", "notices").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda f: f["score"])), F.lit(0.0))).alias("score"),
+    )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster, distance and inertia of every whole 64-component vector, after three rounds from 16 centroids."""
+    vectors = clusters.integer_vectors(_read(spark, tables_dir, "embeddings"), "embedding", size=64, scale=64)
+    return clusters.with_inertia(*clusters.cluster(vectors, count=16, rounds=3, seed="1"))
