@@ -163,4 +163,5 @@ def with_inertia(assigned: DataFrame, centroids: list[list[int]]) -> DataFrame:
     digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()
     figures = [(n, own, sum(inertia.values()), digest(centroids[n])) for n, own in inertia.items()]
     schema = "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
-    return assigned.join(F.broadcast(assigned.sparkSession.createDataFrame(figures, schema)), "cluster")
+    figures = assigned.sparkSession.createDataFrame(figures, schema)
+    return assigned.join(F.broadcast(figures), "cluster").select(*assigned.columns, *figures.columns[1:])
