@@ -16,6 +16,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -116,10 +117,11 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, vocabulary: in
         number = 0
         for part in pieces(batches, "text", 1 << 22):
             # White space separates parts for the tokenizer, so texts can be cut at blanks and line ends.
-            texts = [text.replace("\n", " ").split(" ") for text in part.column("text").to_pylist()]
-            ids, offsets = encode(texts)
-            ends = offsets[1:] + np.arange(1, len(texts) + 1)
-            whole = np.full(len(ids) + len(texts), end_id, np.uint32)
+            split = pc.split_pattern(pc.replace_substring(part.column("text").cast(pa.large_string()), "\n", " "), " ")
+            words = split.flatten().dictionary_encode()  # Python handles only the distinct words of a batch
+            ids, offsets = encode.of_distinct(words.dictionary.to_pylist(), words.indices.to_numpy(), split.offsets.to_numpy())
+            ends = offsets[1:] + np.arange(1, part.num_rows + 1)
+            whole = np.full(len(ids) + part.num_rows, end_id, np.uint32)
             whole[np.delete(np.arange(len(whole)), ends - 1)] = ids
             held.append((part.column("doc_id").fill_null(NO_ID).to_numpy(zero_copy_only=False), np.diff(ends, prepend=0), whole))
             if sum(len(x[2]) for x in held) >= FILE_IDS:
@@ -163,4 +165,5 @@ def read(manifest: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return manifest.repartition("path").mapInArrow(load, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    tasks = manifest.sparkSession.sparkContext.defaultParallelism
+    return manifest.repartition(max(tasks, manifest.count()), "path").mapInArrow(load, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -41,14 +41,18 @@ class PartIds:
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts given as lists of parts, end to end, and row offsets."""
         parts = [part for text in texts for part in text]
+        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
+        return self.of_distinct(parts, np.arange(len(parts)), bounds)
+
+    def of_distinct(self, parts: list[str], order: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for texts whose parts are ``parts[order]`` end to end, with ``bounds`` where each text begins."""
         if len(self.place) > self.most:
             self._clear()
         if new := list(set(parts).difference(self.place)):
             self._add(new)
-        where = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))
+        where = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))[order]
         sizes = self.sizes[where]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
         return self.ids[gather_ranges(self.starts[where], sizes)], ends[bounds]
 
 
