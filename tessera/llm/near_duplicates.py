@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.arrays import pieces
 from tessera.llm.shingles import shingle_sets
-from tessera.llm.staging import join_keys, stage
+from tessera.llm.staging import join_keys, stage, unused_name
 
 #: Coordinates of a signature, and how many two candidates share at least. Sets
 #: at the similarity of 0.75 share 24 of 32 on average, fewer than 11 once in ten million pairs.
@@ -51,7 +51,7 @@ def describe(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, text_key (a hash), n_shingles, node (digest of the shingle set; null without shingles), signature."""
 
     def run(batches):
-        for part in pieces(batches, "text", 1 << 22):
+        for part in pieces(batches, "text", 1 << 20):
             shingles, offsets = shingle_sets(part.column("text"))
             sizes = np.diff(offsets)
             nodes = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() if b > a else None for a, b in zip(offsets, offsets[1:])]
@@ -69,7 +69,7 @@ def _sets(documents: DataFrame, carriers: DataFrame) -> DataFrame:
     """Full shingle sets (node, shingles) of the nodes whose carriers (doc_id, text_key) are given; without an id, the text is found by its hash."""
 
     def run(batches):
-        for part in pieces(batches, "text"):
+        for part in pieces(batches, "text", 1 << 20):
             shingles, offsets = shingle_sets(part.column("text"))
             nodes = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() for a, b in zip(offsets, offsets[1:])]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
@@ -290,10 +290,11 @@ def _remaining(postings: DataFrame, outside: DataFrame, groups: DataFrame, sets:
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """One document of every near-duplicate group, with all columns; a row that occurs twice stays once."""
-    key = {"id_key": F.coalesce("doc_id", F.lit(-(2**63))), "text_key": F.xxhash64("text")}
-    found = link(documents).withColumn("id_key", key["id_key"]).groupBy("id_key", "text_key").agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    id_key, text_key = keys = [unused_name(documents, name) for name in ("id_key", "text_key")]
+    key = {id_key: F.coalesce("doc_id", F.lit(-(2**63))), text_key: F.xxhash64("text")}
+    found = link(documents).withColumnRenamed("text_key", text_key).withColumn(id_key, key[id_key]).groupBy(*keys).agg(F.min("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
     found = stage(found.where("not kept or rows > 1"), "near-dropped")
     rows = documents.withColumns(key)
-    single = join_keys(rows, found.select("id_key", "text_key"), ["id_key", "text_key"], "left_anti")
-    repeated = join_keys(rows, found.where("kept").select("id_key", "text_key"), ["id_key", "text_key"], "left_semi")
-    return single.unionAll(repeated.dropDuplicates(["id_key", "text_key"])).select(documents.columns)
+    single = join_keys(rows, found.select(*keys), keys, "left_anti")
+    repeated = join_keys(rows, found.where("kept").select(*keys), keys, "left_semi")
+    return single.unionAll(repeated.dropDuplicates(keys)).select(documents.columns)

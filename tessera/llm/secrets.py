@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrays import pieces
-from tessera.llm.staging import join_keys, stage
+from tessera.llm.staging import join_keys, stage, unused_name
 
 #: Change this whenever a rule changes, so that known blobs are scanned again.
 RULE_VERSION = "3"
@@ -119,5 +119,7 @@ def redact(documents: DataFrame, findings: DataFrame) -> DataFrame:
         return pd.Series([t if f is None or t is None else redacted(t, list(f)) for t, f in zip(texts, found, strict=True)], dtype=object)
 
     hits = stage(findings.where(F.size("findings") > 0).groupBy("blob").agg(F.first("findings").alias("findings")), "secret-hits")
-    rows = documents.withColumn("blob", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
-    return join_keys(rows, hits, ["blob"], "left").withColumn("text", apply("text", "findings")).select(documents.columns)
+    blob, found = unused_name(documents, "blob"), unused_name(documents, "findings")
+    rows = documents.withColumn(blob, F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    hits = hits.select(F.col("blob").alias(blob), F.col("findings").alias(found))
+    return join_keys(rows, hits, [blob], "left").withColumn("text", apply("text", found)).select(documents.columns)

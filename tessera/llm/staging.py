@@ -35,3 +35,11 @@ def join_keys(df: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFr
 def columns_of(df: DataFrame) -> str:
     """The columns of ``df`` as a schema string, for functions that pass its rows on."""
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it while ``df`` has a column of that name in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,7 +26,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Labelled documents used for learning, per class.
 SAMPLE_PER_CLASS = 1200
 #: Cached emissions per Python worker.
-CACHE = 1_000_000
+CACHE = 50_000
 
 
 def features(word: str) -> list[str]:
@@ -115,14 +116,22 @@ def _chain(steps: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], toxic: list[int], rounds: int = 40) -> Crf:
-    """Fit the CRF and its document calibration on labelled texts (no texts: every score is 0.5 or less)."""
+    """Fit the CRF and its document calibration on labelled texts.
+
+    Where the labels have one class only, or no word tells the classes apart,
+    the model knows no toxic token and every score is below 0.5.
+    """
     crf = Crf(calibration=np.array([-4.0, 4.0, 0.0]))
     if not texts or len(set(toxic)) < 2:
         return crf
     texts, toxic = _without_copies(texts, toxic)
+    if len(set(toxic)) < 2:
+        return crf
     words: dict[str, int] = {}
     documents = [np.array([words.setdefault(w, len(words)) for w in WORD.findall(text or "")], np.int32) for text in texts]
     lexicon = _toxic_features(documents, toxic, [*words])
+    if not lexicon:  # the labels say nothing about the words, so no text can be called toxic
+        return crf
     table = [[name for name in features(word) if name[-1] == " " or name in lexicon] for word in words]
     marked = np.array([not lexicon.isdisjoint(row) for row in table], float)
     sequences = _windows(documents, toxic, marked)
@@ -276,3 +285,21 @@ def score_documents(documents: DataFrame, crf: Crf) -> DataFrame:
             yield part.append_column("score", pa.array(scores, pa.float64())).append_column("toxic_spans", pa.array(spans, kind))
 
     return documents.mapInArrow(score, columns_of(documents) + ", score double, toxic_spans array<struct<start:int,end:int>>")
+
+
+def without_toxic(documents: DataFrame, crf: Crf, limit: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` with a score below ``limit``, unchanged; null and empty texts stay.
+
+    Only texts travel to Python and only scores come back.
+    """
+    model = documents.sparkSession.sparkContext.broadcast(crf)
+
+    @F.arrow_udf("double")
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = _Emissions(model.value)
+        for column in columns:
+            parts = pieces([pa.record_batch({"text": column})], "text", 1 << 20)
+            scores = [score_batch(model.value, part.column("text").to_pylist(), known)[0] for part in parts]
+            yield pa.array(np.concatenate([np.zeros(0), *scores]))
+
+    return documents.where(score("text") < limit)
