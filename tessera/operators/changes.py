@@ -6,7 +6,8 @@ writes or deletes files.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -128,17 +129,73 @@ def assert_unique(df: DataFrame, keys: Sequence[str], what: str = "source") -> N
         raise ValueError(f"{what} holds duplicate keys {list(keys)}: {dup[0].asDict()}")
 
 
+@dataclass(frozen=True)
+class OnConflict:
+    """What becomes of a column when a key gets further rows.
+
+    ``reduce`` aggregates the new rows of a key, given the column and the
+    load order; ``merge`` combines the stored value with the result.
+    """
+
+    reduce: Callable[[Column, Column], Column]
+    merge: Callable[[Column, Column], Column]
+
+
+def _last(value: Column, order: Column) -> Column:
+    return F.max_by(F.struct(value.alias("v")), order)["v"]
+
+
+#: The last new value wins, null included.
+REPLACE = OnConflict(_last, lambda old, new: new)
+#: The first value that is not null stays.
+KEEP_FIRST = OnConflict(lambda value, order: F.min_by(value, F.when(value.isNotNull(), order)), F.coalesce)
+SMALLEST = OnConflict(lambda value, order: F.min(value), F.least)
+LARGEST = OnConflict(lambda value, order: F.max(value), F.greatest)
+#: Values add up; null adds nothing.
+ADD = OnConflict(lambda value, order: F.sum(value), lambda old, new: F.coalesce(old + new, old, new))
+
+
 def insert_on_conflict(
     target: DataFrame,
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
-    update: Sequence[str] | None = None,
+    update: Mapping[str, OnConflict | Callable[[Column, Column], Column]] | None = None,
 ) -> DataFrame:
-    """Upsert a batch that may repeat keys: keep the last row per key by ``order``, then merge."""
-    from tessera.operators.rows import latest_per_key
-
-    return merge_upsert(target, latest_per_key(rows, keys, [as_col(o) for o in order]), keys, update)
+    """Insert ``rows`` one after the other in ``order``; a row whose key is there already updates it instead.
+
+    ``update`` says how each column changes on a conflict: by a rule such as
+    KEEP_FIRST, or by a function of the stored and the new row (both structs),
+    for instance ``lambda old, new: F.when(new.price < old.price, new.seller).otherwise(old.seller)``.
+    Columns it does not name keep the value of the first row. Without
+    ``update`` the last row replaces all columns.
+
+    A key's new rows are first reduced to one, column by column, with partial
+    aggregates, so a key with very many rows needs no large group. The outcome
+    equals row-by-row inserts for the rules above. A function sees the new row
+    after that reduction, where columns without a rule hold the last value.
+    ``target`` has one row per key; rows with a null key are left out, as no
+    key can match them.
+    """
+    columns = [c for c in target.columns if c not in keys]
+    update = {c: REPLACE for c in columns} if update is None else update
+    ordering = F.struct(*[as_col(o) for o in order])
+    first = OnConflict(lambda value, by: F.min_by(F.struct(value.alias("v")), by)["v"], lambda old, new: old)
+    rules = {c: update.get(c, first) for c in columns}
+    rules = {c: r if isinstance(r, OnConflict) else OnConflict(_last, None) for c, r in rules.items()}
+    known = rows.dropna(subset=list(keys))
+    value = lambda c: (F.col(f"`{c}`") if c in rows.columns else F.lit(None)).cast(target.schema[c].dataType)
+    new = known.groupBy(*keys).agg(*[rules[c].reduce(value(c), ordering).alias(c) for c in columns])
+    whole = lambda df, name: df.select(*keys, F.struct(*target.columns).alias(name))
+    both = whole(target, "_old").join(whole(new, "_new"), list(keys), "full_outer")
+    old_row, new_row = F.col("_old"), F.col("_new")
+
+    def merged(c: str) -> Column:
+        rule = rules[c]
+        value = rule.merge(old_row[c], new_row[c]) if rule.merge else update[c](old_row, new_row)
+        return F.when(old_row.isNull(), new_row[c]).when(new_row.isNull(), old_row[c]).otherwise(value)
+
+    return both.select(*[F.col(c) if c in keys else merged(c).cast(target.schema[c].dataType).alias(c) for c in target.columns])
 
 
 def number_rows(df: DataFrame, order: Sequence[Column | str], start: int = 1, out: str = "row_number") -> DataFrame:

@@ -9,7 +9,7 @@ product that holds a large share of all rows never skews a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import capitalize_word, month_start, safe_ratio, year_month_label
@@ -91,6 +91,67 @@ def underperformers(turnover: DataFrame, units: int = 5, ratio: float = 0.5) ->
     return turnover.filter((F.col("units_sold") < units) & (F.col("turnover") < ratio))
 
 
+def sales_month_restatement(unit_sales: DataFrame) -> DataFrame:
+    """Units per sale month as known when the month closed and as known now, and the difference.
+
+    A month closes when the next one begins. The state of a sale at a close is
+    its latest version loaded before. So each version is what counts from the
+    close after its load on, until the close after the next version's: both
+    states come from one pass over the versions of each sale. Of the loads
+    between two closes only the last counts, which is found first, with
+    partial aggregates.
+    """
+    order = ["ingested_at", "quantity_sold", "product_id", "sale_date", "region"]
+    known_from = month_start("ingested_at")  # the version counts at closes after its load, the first of which ends this month
+    versions = latest_per_key(unit_sales.select(*SALE_COLUMNS).withColumn("_from", known_from), ["sale_id", "_from"], order)
+    next_from = F.lead("_from").over(Window.partitionBy("sale_id").orderBy("_from"))
+    complete = versions.withColumn("_next", next_from).where("product_id is not null and quantity_sold is not null and sale_date is not null")
+    month = month_start("sale_date")
+    at_close = (F.col("_from") <= month) & (F.col("_next").isNull() | (F.col("_next") > month))
+    units = lambda known: F.coalesce(F.sum(F.when(known, F.col("quantity_sold"))), F.lit(0)).cast("bigint")
+    counted = complete.where(at_close | F.col("_next").isNull()).groupBy(month.alias("sale_month"))
+    return counted.agg(units(at_close).alias("units_at_close"), units(F.col("_next").isNull()).alias("units_now")).withColumn(
+        "restated_units", F.col("units_now") - F.col("units_at_close")
+    )
+
+
+def stock_reconciliation(stock_counts: DataFrame, unit_sales: DataFrame) -> DataFrame:
+    """Each stock count against what the count before it and the sales in between imply.
+
+    A count covers the sales from the date of the previous count up to the day
+    before its own. Sales are first summed per product and day. Then counts
+    and daily sums of a product run through one window in time order, and the
+    units sold between two counts are the difference of their running totals.
+    """
+    daily = valid_sales(unit_sales).groupBy("product_id", F.col("sale_date").alias("_day")).agg(F.sum("quantity_sold").alias("_units"))
+    counts = stock_counts.select("product_id", F.to_date("last_updated").alias("_day"), "last_updated", "inventory_id", "stock_quantity")
+    # A count stands before the sales of its own day, which belong to the next one.
+    rows = counts.withColumn("_after", F.lit(0)).unionByName(daily.withColumn("_after", F.lit(1)), allowMissingColumns=True)
+    in_time = Window.partitionBy("product_id").orderBy("_day", "_after", "last_updated", "inventory_id")
+    so_far = F.coalesce(F.sum("_units").over(in_time.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    counted = rows.withColumn("_sold", so_far).where("_after = 0")
+    by_count = Window.partitionBy("product_id").orderBy("last_updated", "inventory_id")
+    before = lambda column: F.lag(column).over(by_count)
+    pairs = counted.select(
+        "inventory_id",
+        "product_id",
+        before("inventory_id").alias("previous_inventory_id"),
+        (F.col("_sold") - before("_sold")).cast("bigint").alias("units_sold"),
+        before("stock_quantity").cast("bigint").alias("_stock"),
+        "stock_quantity",
+    ).where("previous_inventory_id is not null")
+    expected = F.col("_stock") - F.col("units_sold")
+    return pairs.select(
+        "inventory_id",
+        "product_id",
+        "previous_inventory_id",
+        "units_sold",
+        expected.alias("expected_stock"),
+        "stock_quantity",
+        (F.col("stock_quantity") - expected).alias("difference"),
+    )
+
+
 def latest_top_sellers(unit_sales: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` best sellers by units in the latest month present in the sales."""
     sales = valid_sales(unit_sales)
@@ -236,6 +297,16 @@ def underperformers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return underperformers(inventory_turnover(sales, stock), units=5, ratio=0.5)
 
 
+def sales_month_restatement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late and corrected sales changed each month's units."""
+    return sales_month_restatement(read_table(spark, tables_dir, "unit_sales"))
+
+
+def stock_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goods received or missing at each stock count."""
+    return stock_reconciliation(read_table(spark, tables_dir, "stock_counts"), read_table(spark, tables_dir, "unit_sales"))
+
+
 def latest_top_sellers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top five products of the latest sales month."""
     (sales,) = _tables(spark, tables_dir, "unit_sales")
@@ -413,3 +484,45 @@ SELECT product_id, product_name, category, new_price AS price, supplier_id, crea
             THEN TIMESTAMP '2025-01-01 00:00:00' END AS updated_at
 FROM u
 """
+
+SALES_MONTH_RESTATEMENT_SQL = """
+WITH closes AS (
+  SELECT DISTINCT CAST(date_trunc('month', sale_date) AS DATE) AS month FROM unit_sales WHERE sale_date IS NOT NULL
+),
+states AS (
+  SELECT c.month, u.*, false AS now FROM closes c JOIN unit_sales u ON u.ingested_at < c.month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (
+    PARTITION BY c.month, u.sale_id
+    ORDER BY u.ingested_at DESC, u.quantity_sold DESC NULLS LAST, u.product_id DESC NULLS LAST, u.sale_date DESC NULLS LAST) = 1
+  UNION ALL
+  SELECT CAST(date_trunc('month', sale_date) AS DATE), *, true FROM unit_sales
+  QUALIFY row_number() OVER (
+    PARTITION BY sale_id
+    ORDER BY ingested_at DESC, quantity_sold DESC NULLS LAST, product_id DESC NULLS LAST, sale_date DESC NULLS LAST) = 1
+),
+units AS (
+  SELECT month AS sale_month, CAST(coalesce(sum(quantity_sold) FILTER (WHERE NOT now), 0) AS BIGINT) AS units_at_close,
+         CAST(coalesce(sum(quantity_sold) FILTER (WHERE now), 0) AS BIGINT) AS units_now
+  FROM states
+  WHERE product_id IS NOT NULL AND quantity_sold IS NOT NULL AND date_trunc('month', sale_date) = month
+  GROUP BY month
+)
+SELECT *, units_now - units_at_close AS restated_units FROM units
+"""
+
+STOCK_RECONCILIATION_SQL = f"""
+WITH {VALID_SALES_CTE},
+c AS (
+  SELECT *, lag(inventory_id) OVER w AS previous, lag(last_updated) OVER w AS since, lag(stock_quantity) OVER w AS stock
+  FROM stock_counts WINDOW w AS (PARTITION BY product_id ORDER BY last_updated, inventory_id)
+),
+s AS (
+  SELECT c.inventory_id, CAST(coalesce(sum(v.quantity_sold), 0) AS BIGINT) AS sold
+  FROM c LEFT JOIN valid_sales v ON v.product_id = c.product_id
+   AND v.sale_date >= CAST(c.since AS DATE) AND v.sale_date < CAST(c.last_updated AS DATE)
+  GROUP BY 1
+)
+SELECT c.inventory_id, c.product_id, c.previous AS previous_inventory_id, s.sold AS units_sold, c.stock - s.sold AS expected_stock,
+       c.stock_quantity, c.stock_quantity - (c.stock - s.sold) AS difference
+FROM c JOIN s USING (inventory_id) WHERE c.previous IS NOT NULL
+"""

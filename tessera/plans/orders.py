@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import equals_ignore_case, pearson, year_month_label
+from tessera.operators.buckets import StoredBuckets
+from tessera.operators.changes import assign_ids, merge_upsert
 from tessera.operators.nested import lookup_nest, unwind
 from tessera.operators.ranking import top_k, top_n_per_group
+from tessera.operators.rows import best_per_group
 from tessera.operators.skew import salted_join
 from tessera.operators.summaries import histogram
 from tessera.plans.inventory import current_stock
-from tessera.sources.storage import ensure_checkpoint_dir
+from tessera.sources.storage import ensure_checkpoint_dir, new_work_path
 from tessera.sources.tables import read_table
 
 MONEY = "decimal(30,2)"
@@ -172,6 +175,65 @@ def vendor_revenue(orders: DataFrame, catalog: DataFrame, minimum: float = 500)
     return g.withColumn("above_minimum", F.col("revenue") > minimum)
 
 
+def top_spender_by_city(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per shopper city the customer with the highest spend; ties go to the smaller customer_id, namesakes stay apart."""
+    spent = customer_spend(orders, catalog).where("spend is not null").join(shoppers.select("customer_id", "name", "city"), "customer_id")
+    best = best_per_group(spent, ["city"], "spend", "customer_id", ["customer_id", "name", "spend"], prefix="")
+    return best.select("city", "customer_id", "name", F.col("spend").cast(MONEY).alias("total_spend"))
+
+
+def best_vendor_by_city(orders: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per shopper city the supplier with the highest revenue from its customers; ties go to the smaller supplier_id.
+
+    Units are summed per product and city before prices are looked up, so a
+    best seller reaches the catalog join as one row per city.
+    """
+    lines = order_lines(orders).where("customer_id is not null and qty is not null")
+    units = _per_product(lines, ["customer_id"]).join(shoppers.select("customer_id", "city"), "customer_id")
+    units = units.groupBy("product_id", "city").agg(F.sum("_units").alias("_units"))
+    earned = _with_price(units, catalog, ["supplier_id"]).groupBy("city", "supplier_id").agg(F.sum("_revenue").alias("revenue"))
+    best = best_per_group(earned.where("revenue is not null"), ["city"], "revenue", "supplier_id", ["supplier_id", "revenue"], prefix="")
+    return best.select("city", "supplier_id", F.col("revenue").cast("decimal(31,2)"))
+
+
+def high_value_order_lines(lines: DataFrame, parts: DataFrame, limit: float = 40_000) -> DataFrame:
+    """Order lines whose quantity times list price is above ``limit``, with their product; null or NaN never is."""
+    priced = lines.select("l_orderkey", "l_linenumber", "l_partkey", "l_quantity").where("l_quantity is not null and not isnan(l_quantity)")
+    known = parts.where("p_retailprice is not null and not isnan(p_retailprice)").select(F.col("p_partkey").alias("l_partkey"), "p_name", "p_retailprice")
+    joined = salted_join(priced, known, "l_partkey")
+    total = F.col("l_quantity").cast("double") * F.col("p_retailprice").cast("double")
+    return joined.select(
+        "l_orderkey", F.col("l_linenumber").cast("int"), "l_partkey", "p_name", F.col("l_quantity").cast("double"), total.alias("total_price")
+    ).where(F.col("total_price") > limit)
+
+
+def number_new_orders(orders: DataFrame, cutoff: str, start: int = 101) -> DataFrame:
+    """Consecutive ids for orders from ``cutoff`` on, after the largest id before it (or from ``start``).
+
+    Numbers follow arrival: order_date, then the id the order came with,
+    which stays as source_order_id. Items and status stay as they are.
+    """
+    new = F.col("order_date") >= F.lit(cutoff).cast("timestamp_ntz")
+    arrived = orders.where(new).withColumnRenamed("order_id", "source_order_id")
+    return assign_ids(orders.where(~new), arrived, "order_id", ["order_date", "source_order_id"], start)
+
+
+def load_orders(stored: StoredBuckets, load: DataFrame) -> list[int]:
+    """Upsert one load of orders on order_id, pending ones left out; returns the buckets rewritten.
+
+    A later load replaces the stored order whole. Loading the same orders
+    again changes nothing, and no stored order is ever deleted.
+    """
+    rows = load.where(~F.coalesce(equals_ignore_case("status", "pending"), F.lit(False)))
+    return stored.change(rows, lambda old, new: merge_upsert(old, new, ["order_id"]))
+
+
+ORDER_TABLE = (
+    "order_id bigint, customer_id bigint, items array<struct<product_id:bigint,qty:int>>, "
+    "order_date timestamp_ntz, status string, total_amount decimal(31,2)"
+)
+
+
 def vendor_daily_revenue(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Revenue per supplier and calendar day of the order."""
     lines = order_lines(orders).withColumn("order_day", F.to_date("order_date"))
@@ -444,6 +506,54 @@ def vendor_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vendor_revenue(orders, catalog, 500)
 
 
+def top_spender_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer who spent most in each city."""
+    return top_spender_by_city(*_t(spark, tables_dir, "web_orders", "product_catalog", "shoppers"))
+
+
+def best_vendor_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vendor that earns most in each city."""
+    return best_vendor_by_city(*_t(spark, tables_dir, "web_orders", "product_catalog", "shoppers"))
+
+
+def high_value_order_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines worth more than 40,000."""
+    return high_value_order_lines(*_t(spark, tables_dir, "lineitem", "part"))
+
+
+def order_entry_ids_job(spark: SparkSession, tables_dir: str, cutoff: str = "2024-10-01 00:00:00") -> DataFrame:
+    """New orders numbered after the stored ones and appended to them with their items."""
+    (orders,) = _t(spark, tables_dir, "web_orders")
+    path = new_work_path(spark, "order-entry")
+    orders.where(F.col("order_date") < F.lit(cutoff).cast("timestamp_ntz")).write.parquet(path)
+    numbered = new_work_path(spark, "order-entry-new")
+    number_new_orders(orders, cutoff).write.parquet(numbered)
+    new = spark.read.parquet(numbered)
+    new.select(*orders.columns).write.mode("append").parquet(path)
+    return new.select("order_id", "source_order_id", "customer_id", "order_date")
+
+
+def orders_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly loads of new orders, and of those of the month before that are completed by now, into a stored table."""
+    orders, catalog = _t(spark, tables_dir, "web_orders", "product_catalog")
+    totals = order_totals(orders, catalog).select("order_id", F.col("order_total").cast("decimal(31,2)").alias("total_amount"))
+    landed = new_work_path(spark, "order-loads")
+    orders.join(totals, "order_id").withColumn("month", F.date_format("order_date", "yyyy-MM")).write.partitionBy("month").parquet(landed)
+    loads = spark.read.schema(f"{ORDER_TABLE}, month string").parquet(landed)
+    first, last = loads.agg(F.min("order_date"), F.max("order_date")).first()
+    stored = StoredBuckets(spark, new_work_path(spark, "orders"), ["order_id"], ORDER_TABLE)
+    before = None
+    for number in range(first.year * 12 + first.month, last.year * 12 + last.month + 1) if first else ():
+        month = f"{(number - 1) // 12:04d}-{(number - 1) % 12 + 1:02d}"
+        load = loads.where(F.col("month") == month)
+        if before:
+            open_orders = equals_ignore_case("status", "pending") | equals_ignore_case("status", "shipped")
+            load = load.unionByName(loads.where((F.col("month") == before) & open_orders).withColumn("status", F.lit("Completed")))
+        load_orders(stored, load.drop("month"))
+        before = month
+    return stored.read()
+
+
 def vendor_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per supplier and day."""
     orders, catalog = _t(spark, tables_dir, "web_orders", "product_catalog")
@@ -573,6 +683,58 @@ SELECT CAST(row_number() OVER (ORDER BY spend DESC NULLS LAST, customer_id) AS I
 FROM c ORDER BY spend DESC NULLS LAST, customer_id LIMIT 10
 """
 
+TOP_SPENDER_BY_CITY_SQL = f"""
+WITH {LINES_CTE},
+c AS (
+  SELECT s.city, s.customer_id, s.name, sum(p.line_amount) AS spend
+  FROM priced p JOIN shoppers s ON p.customer_id = s.customer_id
+  WHERE p.line_amount IS NOT NULL GROUP BY ALL
+)
+SELECT city, customer_id, name, CAST(spend AS DECIMAL(30,2)) AS total_spend FROM c
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY spend DESC, customer_id) = 1
+"""
+
+BEST_VENDOR_BY_CITY_SQL = f"""
+WITH {LINES_CTE},
+v AS (
+  SELECT s.city, p.supplier_id, sum(p.line_amount) AS revenue
+  FROM priced p JOIN shoppers s ON p.customer_id = s.customer_id
+  WHERE p.line_amount IS NOT NULL GROUP BY ALL
+)
+SELECT city, supplier_id, CAST(revenue AS DECIMAL(31,2)) AS revenue FROM v
+QUALIFY row_number() OVER (PARTITION BY city ORDER BY revenue DESC, supplier_id) = 1
+"""
+
+HIGH_VALUE_ORDER_LINES_SQL = """
+SELECT l_orderkey, CAST(l_linenumber AS INT) AS l_linenumber, l_partkey, p_name, CAST(l_quantity AS DOUBLE) AS l_quantity,
+       CAST(l_quantity AS DOUBLE) * CAST(p_retailprice AS DOUBLE) AS total_price
+FROM lineitem JOIN part ON l_partkey = p_partkey
+WHERE CAST(l_quantity AS DOUBLE) * CAST(p_retailprice AS DOUBLE) > 40000
+  AND NOT isnan(CAST(l_quantity AS DOUBLE)) AND NOT isnan(CAST(p_retailprice AS DOUBLE))
+"""
+
+ORDER_ENTRY_IDS_SQL = """
+SELECT coalesce((SELECT max(order_id) FROM web_orders WHERE order_date < TIMESTAMP '2024-10-01'), 100)
+         + row_number() OVER (ORDER BY order_date, order_id) AS order_id,
+       order_id AS source_order_id, customer_id, order_date
+FROM web_orders WHERE order_date >= TIMESTAMP '2024-10-01'
+"""
+
+# Every open order but those of the last month is sent again as completed; pending ones of the last month never load.
+ORDERS_INCREMENTAL_UPSERT_SQL = f"""
+WITH {LINES_CTE},
+totals AS (SELECT order_id, sum(line_amount) AS total FROM priced GROUP BY 1),
+o AS (
+  SELECT *, lower(trim(status)) IN ('pending', 'shipped')
+            AND date_trunc('month', order_date) < (SELECT date_trunc('month', max(order_date)) FROM web_orders) AS resent
+  FROM web_orders
+)
+SELECT o.order_id, o.customer_id, o.items, o.order_date, CASE WHEN resent THEN 'Completed' ELSE o.status END AS status,
+       CAST(coalesce(t.total, 0) AS DECIMAL(31,2)) AS total_amount
+FROM o LEFT JOIN totals t ON o.order_id = t.order_id
+WHERE resent OR o.status IS NULL OR lower(trim(o.status)) <> 'pending'
+"""
+
 MOST_ORDERED_PRODUCTS_SQL = f"""
 WITH {LINES_CTE},
 u AS (SELECT product_id, CAST(sum(qty) AS BIGINT) AS units FROM lines GROUP BY 1)

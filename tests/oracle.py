@@ -13,6 +13,7 @@ import duckdb
 TABLES = [
     "budget_users", "expense_entries", "staff_members", "attendance_log", "product_catalog", "stock_counts",
     "unit_sales", "shoppers", "web_orders", "hospitals", "patients", "appointments", "documents",
+    "receipts", "lineitem", "part",
 ]
 
 

@@ -220,7 +220,7 @@ def test_share_pivot_and_scatter(spark):
     share = {r["r"]: r["share_pct"] for r in share_of_total(df, "r", "v", "total").collect()}
     assert share == {"North": 30.0, None: 30.0, "South": 40.0}
     wide = pivot_sum(df, ["r"], "c", "v")
-    assert sorted(wide.columns) == sorted(["r", "DINING", "Dining__2", "null"])
+    assert sorted(wide.columns) == sorted(["r", "DINING__3e", "Dining", "null"])
     const = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "x double, y double")
     assert scatter_summary(const, "x", "y").collect()[0]["correlation"] is None
 

@@ -14,16 +14,17 @@ CASES = {
     "inventory": [
         "monthly_sales_trends", "low_stock", "inventory_turnover", "underperformers", "latest_top_sellers",
         "incremental_best_sellers", "inventory_valuation", "category_price_summary", "sales_region_share",
-        "sales_chart_series", "catalog_price_update",
+        "sales_chart_series", "catalog_price_update", "sales_month_restatement", "stock_reconciliation",
     ],
     "expenses": [
         "expense_ingest", "expense_monthly_summary", "expense_category_breakdown", "spend_anomalies",
         "expense_anomaly_flags", "budget_metrics", "budget_dashboard", "expense_amount_box_stats",
-        "delete_restrict_check",
+        "delete_restrict_check", "expense_receipts_summary",
     ],
     "attendance": [
         "attendance_flags", "department_kpis", "department_daily_kpis", "department_alerts", "productivity_scores",
         "performer_report", "apply_punches", "employee_total_hours", "remove_inactive_staff",
+        "attendance_upsert_on_conflict",
     ],
     "staff": ["payroll_by_department", "payroll_summary"],
     "orders": [
@@ -31,6 +32,7 @@ CASES = {
         "high_value_customers", "order_bills", "top_customers_by_spend", "most_ordered_products", "vendor_revenue",
         "vendor_daily_revenue", "vendor_top_products", "customer_product_lists", "pending_orders_by_city",
         "vendor_distinct_customers", "shoppers_with_orders", "order_value_histogram", "price_quantity_correlation",
+        "top_spender_by_city", "best_vendor_by_city", "high_value_order_lines", "order_entry_ids", "orders_incremental_upsert",
     ],
     "health": [
         "health_silver", "health_incremental_upsert", "health_hospital_revenue", "health_patients_per_region",
