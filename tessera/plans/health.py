@@ -87,17 +87,14 @@ def apply_batches(
 ) -> list[int]:
     """Build silver version 0 if missing, then merge each batch not yet recorded as a version.
 
-    Version ``b`` is the table after merging batches up to ``b`` in order.
-    A merge replaces whole rows and never deletes, so the table after batch
-    ``b`` holds, per appointment, its row from the latest batch up to ``b``
-    (or from the version the run starts from). All missing versions are
-    therefore written by one partitioned job: every row is copied to the
-    versions it can belong to and the latest copy per version and
-    appointment is kept. Work resumes after the last recorded version, so a
-    stopped run can simply be started again. ``batches`` defaults to all in the
-    table. Without ``every_version`` the missing batches are merged into one
-    version, numbered as the last of them, and no row is copied. Returns the
-    versions written.
+    Version ``b`` is the table after merging batches up to ``b`` in order. A
+    merge replaces whole rows and never deletes, so a version is stored as the
+    rows of its batch alone, and all missing versions are written by one job
+    that reads nothing of the earlier ones. Work resumes after the last
+    recorded version, so a stopped run can simply be started again.
+    ``batches`` defaults to all in the table. Without ``every_version`` the
+    missing batches are merged into one version, numbered as the last of them.
+    Returns the versions written.
     """
     done = set(snapshots.versions())
     written = []
@@ -115,16 +112,13 @@ def apply_batches(
     if not todo:
         return written
     versions = todo if every_version else todo[-1:]
-    base = snapshots.as_of(max(done)).select(*SILVER_COLUMNS).withColumn("_from", F.lit(-1))
     later = clean_appointments(appointments).filter(
         F.col("load_batch").isin(todo) & (F.lower("status") != "pending")
     )
-    changes = enrich(later, patients, hospitals).withColumn("_from", F.col("load_batch"))
-    rows = base.unionByName(changes)
-    targets = F.filter(F.array(*[F.lit(v) for v in versions]), lambda v: v >= F.col("_from"))
-    copies = rows.withColumn("snapshot_id", F.explode(targets))
-    latest = latest_per_key(copies, ["snapshot_id", "appointment_id"], ["_from"]).drop("_from")
-    snapshots.append_versions(latest, {b: batch_ts.get(b) for b in versions}, "MERGE")
+    target = F.col("load_batch") if every_version else F.lit(versions[0])
+    changes = enrich(later, patients, hospitals).withColumn("snapshot_id", target.cast("int"))
+    latest = latest_per_key(changes, ["snapshot_id", "appointment_id"], ["load_batch"])
+    snapshots.append_changes(latest, {b: batch_ts.get(b) for b in versions}, "MERGE", ["appointment_id"])
     return written + versions
 
 

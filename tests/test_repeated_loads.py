@@ -82,3 +82,22 @@ def test_half_written_version_does_not_count(spark, scratch):
     later.append(rows.unionAll(rows), 1, "2025-02-01 00:00:00", "MERGE")
     assert later.as_of(1).count() == 2
     assert {r["snapshot_id"]: r["row_count"] for r in later.history().collect()} == {0: 1, 1: 2}
+
+
+def test_versions_store_changes_only_and_may_be_empty(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/changes")
+    schema = "id int, v string"
+    table.append(spark.createDataFrame([(i, "a") for i in range(100)], schema), 0, "2025-01-01 00:00:00", "WRITE")
+    changes = spark.createDataFrame([(1, "b", 1), (200, "b", 1), (1, "c", 3)], schema + ", snapshot_id int")
+    times = {v: f"2025-0{v + 1}-01 00:00:00" for v in (1, 2, 3)}
+    table.append_changes(changes, times, "MERGE", ["id"])
+    stored = spark.read.option("basePath", f"{scratch}/changes").parquet(*(f"{scratch}/changes/snapshot_id={v}" for v in (0, 1, 3)))
+    assert stored.count() == 103  # 100 rows and three changes, whatever the number of versions
+    at = lambda version: {r["id"]: r["v"] for r in table.as_of(version).where("id in (1, 200)").collect()}
+    expected = {0: {1: "a"}, 1: {1: "b", 200: "b"}, 2: {1: "b", 200: "b"}, 3: {1: "c", 200: "b"}}
+    assert {v: at(v) for v in expected} == expected
+    assert {r["snapshot_id"]: r["row_count"] for r in table.history().collect()} == {0: 100, 1: 101, 2: 101, 3: 101}
+    assert table.vacuum("2025-03-15 00:00:00", hours=24) == [0, 1]
+    assert {v: at(v) for v in (2, 3)} == {2: expected[2], 3: expected[3]} and table.as_of(2).count() == 101
+    table.append(spark.createDataFrame([], schema), 4, "2025-06-01 00:00:00", "WRITE")
+    assert table.as_of().columns == ["id", "v"] and table.as_of().count() == 0
