@@ -18,7 +18,7 @@ from tessera.operators.buckets import StoredBuckets
 from tessera.operators.changes import assign_ids, merge_upsert
 from tessera.operators.nested import lookup_nest, unwind
 from tessera.operators.ranking import top_k, top_n_per_group
-from tessera.operators.rows import best_per_group
+from tessera.operators.rows import best_per_group, latest_per_key
 from tessera.operators.skew import salted_join
 from tessera.operators.summaries import histogram
 from tessera.plans.inventory import current_stock
@@ -218,14 +218,16 @@ def number_new_orders(orders: DataFrame, cutoff: str, start: int = 101) -> DataF
     return assign_ids(orders.where(~new), arrived, "order_id", ["order_date", "source_order_id"], start)
 
 
-def load_orders(stored: StoredBuckets, load: DataFrame) -> list[int]:
-    """Upsert one load of orders on order_id, pending ones left out; returns the buckets rewritten.
+def load_orders(stored: StoredBuckets, loads: DataFrame) -> list[int]:
+    """Upsert loads of orders on order_id, pending ones left out; returns the buckets rewritten.
 
-    A later load replaces the stored order whole. Loading the same orders
-    again changes nothing, and no stored order is ever deleted.
+    ``loads`` has a column ``load`` that numbers them. A later load replaces
+    the stored order whole, so of several waiting loads only an order's last
+    row is written, and the table is rewritten once for all of them. Loading
+    the latest orders again changes nothing, and no stored order is ever deleted.
     """
-    rows = load.where(~F.coalesce(equals_ignore_case("status", "pending"), F.lit(False)))
-    return stored.change(rows, lambda old, new: merge_upsert(old, new, ["order_id"]))
+    rows = loads.where(~F.coalesce(equals_ignore_case("status", "pending"), F.lit(False)))
+    return stored.change(latest_per_key(rows, ["order_id"], ["load"]).drop("load"), lambda old, new: merge_upsert(old, new, ["order_id"]))
 
 
 ORDER_TABLE = (
@@ -537,20 +539,17 @@ def orders_incremental_upsert_job(spark: SparkSession, tables_dir: str) -> DataF
     """Monthly loads of new orders, and of those of the month before that are completed by now, into a stored table."""
     orders, catalog = _t(spark, tables_dir, "web_orders", "product_catalog")
     totals = order_totals(orders, catalog).select("order_id", F.col("order_total").cast("decimal(31,2)").alias("total_amount"))
+    month = F.year("order_date") * 12 + F.month("order_date")
+    rows = orders.join(totals, "order_id").withColumn("load", month)
+    last = orders.agg(F.max(month)).first()[0]
+    open_orders = equals_ignore_case("status", "pending") | equals_ignore_case("status", "shipped")
+    resent = rows.where(open_orders & (F.col("load") < last)).withColumns({"status": F.lit("Completed"), "load": F.col("load") + 1})
     landed = new_work_path(spark, "order-loads")
-    orders.join(totals, "order_id").withColumn("month", F.date_format("order_date", "yyyy-MM")).write.partitionBy("month").parquet(landed)
-    loads = spark.read.schema(f"{ORDER_TABLE}, month string").parquet(landed)
-    first, last = loads.agg(F.min("order_date"), F.max("order_date")).first()
+    rows.unionByName(resent).write.partitionBy("load").parquet(landed)
+    loads = spark.read.schema(f"{ORDER_TABLE}, load int").parquet(landed)
     stored = StoredBuckets(spark, new_work_path(spark, "orders"), ["order_id"], ORDER_TABLE)
-    before = None
-    for number in range(first.year * 12 + first.month, last.year * 12 + last.month + 1) if first else ():
-        month = f"{(number - 1) // 12:04d}-{(number - 1) % 12 + 1:02d}"
-        load = loads.where(F.col("month") == month)
-        if before:
-            open_orders = equals_ignore_case("status", "pending") | equals_ignore_case("status", "shipped")
-            load = load.unionByName(loads.where((F.col("month") == before) & open_orders).withColumn("status", F.lit("Completed")))
-        load_orders(stored, load.drop("month"))
-        before = month
+    for waiting in (F.col("load") < last, F.col("load") == last) if last else ():  # the backlog, then the newest load
+        load_orders(stored, loads.where(waiting))
     return stored.read()
 
 
