@@ -33,6 +33,8 @@ COORDINATES = 32
 MATCHES = 11
 #: Similarity as a fraction: a link needs 100 * common >= 75 * all shingles.
 PERCENT = 75
+#: Text worked on at once. Hashing takes some fifty times as much memory while it runs.
+PIECE_BYTES = 1 << 19
 _STEPS = (np.random.default_rng(20).integers(1 << 62, size=COORDINATES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
 
 
@@ -51,7 +53,7 @@ def describe(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, text_key (a hash), n_shingles, node (digest of the shingle set; null without shingles), signature."""
 
     def run(batches):
-        for part in pieces(batches, "text", 1 << 20):
+        for part in pieces(batches, "text", PIECE_BYTES):
             shingles, offsets = shingle_sets(part.column("text"))
             sizes = np.diff(offsets)
             nodes = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() if b > a else None for a, b in zip(offsets, offsets[1:])]
@@ -69,7 +71,7 @@ def _sets(documents: DataFrame, carriers: DataFrame) -> DataFrame:
     """Full shingle sets (node, shingles) of the nodes whose carriers (doc_id, text_key) are given; without an id, the text is found by its hash."""
 
     def run(batches):
-        for part in pieces(batches, "text", 1 << 20):
+        for part in pieces(batches, "text", PIECE_BYTES):
             shingles, offsets = shingle_sets(part.column("text"))
             nodes = [hashlib.blake2b(shingles[a:b], digest_size=16).digest() for a, b in zip(offsets, offsets[1:])]
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
@@ -122,6 +124,21 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``groups`` after further links (a, b), without going over the earlier links again.
+
+    Whole components are linked, each under its least node; nodes without a
+    component so far stand for themselves.
+    """
+    label = {end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")) for end in ("a", "b")}
+    ends = links.join(label["a"], "a", "left").join(label["b"], "b", "left")
+    between = ends.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).where("a != b")
+    joined = components(between)
+    moved = groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("above")), "component", "left")
+    moved = moved.select("node", F.coalesce("above", "component").alias("component"))
+    return stage(moved.unionAll(joined.join(groups, "node", "left_anti").select("node", "component")), "near-groups")
+
+
 def link(documents: DataFrame) -> DataFrame:
     """Near-duplicate groups: doc_id, text_key, n_shingles, component_id, kept; one row per row of ``documents``.
 
@@ -146,13 +163,12 @@ def link(documents: DataFrame) -> DataFrame:
     outside = _outside(postings, groups, sets)
     joining = stage(outside.where(f"100 * common >= {PERCENT} * (n + m - common)").select("a", "b"), "near-links")
     if not joining.isEmpty():
-        links = links.unionAll(joining)
-        groups = components(links)
+        groups = merged(groups, joining)
         outside = _outside(postings, groups, sets)
     pairs = _compared(_remaining(postings, outside, groups, sets), suspects).where(F.col("equal") >= MATCHES)
     more = stage(_confirmed(stage(pairs.select("a", "b"), "near-candidates"), sets), "near-links")
     if not more.isEmpty():
-        groups = components(links.unionAll(more))
+        groups = merged(groups, more)
     members = nodes.select("node", "doc_id", "text_key").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = members.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min("text_key").alias("least_key"))
     named = members.drop("text_key").join(least, "component").select("node", "component_id", "least_key")

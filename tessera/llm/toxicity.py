@@ -298,7 +298,7 @@ def without_toxic(documents: DataFrame, crf: Crf, limit: float = 0.5) -> DataFra
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _Emissions(model.value)
         for column in columns:
-            parts = pieces([pa.record_batch({"text": column})], "text", 1 << 20)
+            parts = pieces([pa.record_batch({"text": column})], "text", 1 << 19)
             scores = [score_batch(model.value, part.column("text").to_pylist(), known)[0] for part in parts]
             yield pa.array(np.concatenate([np.zeros(0), *scores]))
 
