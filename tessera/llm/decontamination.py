@@ -6,7 +6,8 @@ m - q + 1 - k * q of its q-grams with it, all on neighbouring diagonals
 thinned to stretches dense in q-grams of any item; there, shared q-grams are
 counted in overlapping bands of diagonals, and bands that reach an item's
 bound are verified by an alignment within the band. Nothing within the edit
-budget is missed. Case and runs of white space don't count.
+budget is missed. Items shorter than a q-gram are found where they stand
+unchanged as whole words. Case and runs of white space don't count.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark.sql import functions as F
 from tessera.llm.arrays import code_points, gather_ranges, pieces
 from tessera.llm.staging import stage
 
-#: Length of the q-grams in characters; shorter items are no passages and never match.
+#: Length of the q-grams in characters.
 Q = 12
 #: Edits allowed, as a share of an item's length.
 EDITS = 0.05
 #: Characters of benchmark text indexed at a time; a larger benchmark takes several passes.
 INDEX_CHARACTERS = 8_000_000
+#: Text searched at once. A search takes some sixty times as much memory while it runs.
+PIECE_BYTES = 1 << 19
 _SLOTS = 22  # log2 of the size of the first filter
 
 COLUMNS = "doc_id long, item_id long, start long, end long, edits long"
@@ -67,12 +70,18 @@ def gram_hashes(symbols: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """The q-grams of a block of benchmark items, for looking up documents."""
+    """The q-grams of a block of benchmark items, for looking up documents; items shorter than Q only if ``short`` is set."""
 
-    def __init__(self, item_ids: list[int], texts: list[str]):
+    def __init__(self, item_ids: list[int], texts: list[str], short: bool = True):
         self.table = _folding()
         column = pa.array([" ".join((text or "").split()) for text in texts], pa.string())
         symbols, offsets, _ = normalise(self.table, column)
+        self.short: dict[int, dict[bytes, list[int]]] = {}  # by length: symbols and the items that have them
+        for k in np.flatnonzero((np.diff(offsets) > 0) & (np.diff(offsets) < Q)) if short else ():
+            item = symbols[offsets[k] : offsets[k + 1]]
+            self.short.setdefault(len(item), {}).setdefault(item.tobytes(), []).append(item_ids[k])
+        if self.short:
+            self.in_word = np.array([chr(point).isalnum() for point in range(sys.maxunicode + 1)])
         long = np.flatnonzero(np.diff(offsets) >= Q)
         self.ids = [item_ids[k] for k in long]
         self.items = [symbols[offsets[k] : offsets[k + 1]] for k in long]
@@ -97,6 +106,8 @@ class Index:
     def search(self, column: pa.Array) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item id, start, end, edits) of every passage found; places in code points of the text."""
         symbols, offsets, places = normalise(self.table, column)
+        if self.short and len(symbols):
+            yield from self._search_short(symbols, offsets, places)
         if not self.items or len(symbols) < Q:
             return
         hashes = gram_hashes(symbols)
@@ -138,6 +149,23 @@ class Index:
                 yield row, self.ids[item], int(places[start]), int(places[end - 1]) + 1, cost
 
 
+    def _search_short(self, symbols: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """The short items, where no letter or digit adjoins them."""
+        begins, ends = np.ones((2, len(symbols) + 1), bool)
+        begins[1:] = ends[:-1] = ~self.in_word[symbols]
+        begins[offsets[:-1]] = ends[offsets[1:]] = True
+        for length, items in self.short.items():
+            known = np.frombuffer(b"".join(items), np.uint32).reshape(-1, length)
+            at = np.flatnonzero(begins[: max(len(begins) - length, 0)] & ends[length:])
+            for k in range(length):
+                at = at[np.isin(symbols[at + k], known[:, k])]
+            rows = np.searchsorted(offsets, at, "right") - 1
+            for start, row in zip(at.tolist(), rows.tolist(), strict=True):
+                if start + length <= offsets[row + 1]:
+                    for item_id in items.get(symbols[start : start + length].tobytes(), ()):
+                        yield row, item_id, int(places[start]), int(places[start + length - 1]) + 1, 0
+
+
 def align(item: np.ndarray, symbols: np.ndarray, low: int, width: int, first: int, last: int, most: int) -> tuple[int, int, int] | None:
     """Best place of ``item`` in symbols[first:last] on the diagonals low .. low + width - 1, within ``most`` edits.
 
@@ -193,12 +221,15 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` that hold no benchmark passage, unchanged."""
+    """The rows of ``documents`` that hold no benchmark passage, unchanged.
+
+    An item of fewer than Q characters, such as a bare "yes", is no passage and removes nothing.
+    """
 
     def keep(shared):
         def run(batches):
-            index = Index(*shared.value)
-            for part in pieces(batches, "text"):
+            index = Index(*shared.value, short=False)
+            for part in pieces(batches, "text", PIECE_BYTES):
                 bad = {row for row, *_ in index.search(part.column("text"))}
                 yield part.filter(pa.array([k not in bad for k in range(part.num_rows)], pa.bool_()))
 
@@ -221,7 +252,7 @@ def _blocks(benchmark: DataFrame) -> Iterator:
 def _searcher(shared):
     def run(batches):
         index = Index(*shared.value)
-        for part in pieces(batches, "text"):
+        for part in pieces(batches, "text", PIECE_BYTES):
             rows = [*index.search(part.column("text"))]
             if rows:
                 row, *rest = zip(*rows, strict=True)

@@ -10,6 +10,7 @@ What looks like one of these but holds the article itself is only a frame around
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -59,10 +60,11 @@ APART_NAMES = frozenset(
 class Element:
     """An element of the page tree with the text it holds; ``mark`` says what it looks like: "", "frame" or "apart"."""
 
-    __slots__ = ("children", "cut", "links", "mark", "name", "parent", "points", "size")
+    __slots__ = ("children", "cut", "in_article", "links", "mark", "name", "parent", "points", "size")
 
     def __init__(self, name: str, parent: Element | None, mark: str):
         self.name, self.parent, self.mark, self.cut = name, parent, mark, False
+        self.in_article = name in ("article", "main") or (parent is not None and parent.in_article)
         self.children: list[Element | str] = []
         self.points, self.size, self.links = 0.0, 0, 0
 
@@ -94,6 +96,13 @@ def parse(html: str) -> Element:
     run: list[str] = []
     linked = in_link = 0
     last = 0
+    still_open: Counter[str] = Counter()  # names of the elements around the current place
+
+    def leave(element: Element) -> None:
+        nonlocal at
+        while at is not element.parent:
+            still_open[at.name] -= 1
+            at = at.parent
 
     def close() -> None:
         nonlocal linked
@@ -121,34 +130,30 @@ def parse(html: str) -> Element:
             continue  # an inline element ends no block, so its text stays with the line
         close()
         if ending:
-            up = at
-            while up is not None and up.name != name:
-                up = up.parent
-            if up is not None and up.parent is not None:
-                at = up.parent
+            if still_open[name] > 0:
+                up = at
+                while up.name != name:
+                    up = up.parent
+                leave(up)
             continue
         if at.name == "p":  # no block stands inside a paragraph
-            at = at.parent
+            leave(at)
         up = at
         while up is not None and up.name not in BARRIERS and name in ENDS:
             if up.name in ENDS[name]:
-                at = up.parent
+                leave(up)
             up = up.parent
-        inside, up = False, at
-        while up is not None and not inside:
-            inside, up = up.name in ("article", "main"), up.parent
-        child = Element(name, at, _mark(name, match[4] or match[7] or "", inside))
+        child = Element(name, at, _mark(name, match[4] or match[7] or "", at.in_article))
         at.children.append(child)
         elements.append(child)
         if name not in VOID:
             at = child
+            still_open[name] += 1
         in_link = 0
     run.append(html[last:])
     close()
     _cut(elements, blocks)
-    for at, text, linked in blocks:
-        if not at.cut:
-            _award(at, text, linked)
+    _award(elements, blocks)
     return root
 
 
@@ -187,7 +192,7 @@ def _cut(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> Non
         open_article = max((points[item] for item in elements if item.name in ("article", "main") and item not in marked), default=0)
         kept = {item for item in elements if points[item] > max(points[elements[0]] / 2, 10 * open_article)}
         for item in holders:
-            while item is not None:
+            while item is not None and item not in kept:  # what is around a kept element is kept already
                 kept.add(item)
                 item = item.parent
         for item in elements[1:]:
@@ -196,18 +201,18 @@ def _cut(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> Non
             return
 
 
-def _award(at: Element, text: str, linked: int) -> None:
-    """Pass a block's points to its element and, halving, to those above; lengths go up in full."""
-    share, up = _worth(text), at
-    if at.name == "p" and at.parent is not None:
-        up = at.parent  # a paragraph is no container of its own
-        at.size += len(text)
-        at.links += linked
-    while up is not None:
-        up.points += share
-        up.size += len(text)
-        up.links += linked
-        share, up = share / 2, up.parent
+def _award(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Pass the points of all blocks to their elements and, halving, to those above; lengths go up in full."""
+    for at, text, linked in blocks:
+        if not at.cut:
+            holder = at.parent if at.name == "p" and at.parent is not None else at  # a paragraph is no container of its own
+            holder.points += _worth(text)
+            at.size += len(text)
+            at.links += linked
+    for item in reversed(elements[1:]):
+        item.parent.points += item.points / 2
+        item.parent.size += item.size
+        item.parent.links += item.links
 
 
 def _blocks(element: Element) -> list[str]:
@@ -234,22 +239,26 @@ def main_text(html: str | None) -> str:
         if score > top:
             best, top = item, score
         stack.extend(item.children)
-    up = best
-    while up is not None and up.name not in ("article", "main"):
-        up = up.parent
-    if up is not None:  # the author marked where the article begins and ends
-        return " ".join(_blocks(up))
-    if best.parent is None:
+    while best.in_article and best.name not in ("article", "main"):  # the author marked where the article begins and ends
+        best = best.parent
+    if best.parent is None or best.name == "main":
         return " ".join(_blocks(best))
     kept: list[str] = []
     for item in best.parent.children:
-        if item is best or isinstance(item, str):
-            kept += [item] if isinstance(item, str) else _blocks(item)
-        elif re.fullmatch("h[1-6]", item.name) or (item.size and item.links < 0.3 * item.size and (item.name != "div" or item.points >= 0.2 * top)):
+        if isinstance(item, str):
+            kept += [item] * (best.name != "article")
+        elif item is best or _belongs(item, best):
             kept += _blocks(item)
     return " ".join(kept)
 
 
+def _belongs(item: Element, best: Element) -> bool:
+    """Whether a sibling of the best container reads like text; beside an <article>, only its further parts do."""
+    if best.name == "article":
+        return item.name == "article" and item.links < 0.3 * item.size
+    return re.fullmatch("h[1-6]", item.name) is not None or item.links < 0.3 * item.size
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """Main text of every page: page_id, url, text, n_chars. Null pages give an empty text."""
 

@@ -88,7 +88,7 @@ def scan(versions: DataFrame, paths: list[str], ledger_path: str, rules: str = R
     unseen = join_keys(rows, stage(carriers, "secret-unseen"), ["blob", "place"], "left_semi")
 
     def search(batches):
-        for part in pieces(batches, "text"):
+        for part in pieces(batches, "text", 1 << 19):
             found = [find(text) for text in part.column("text").to_pylist()]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([part.column("blob"), pa.array(found, kind)], ["blob", "findings"])

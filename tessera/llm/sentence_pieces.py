@@ -190,7 +190,7 @@ def encode(documents: DataFrame, model_path: str, keep: tuple[str, ...] = ()) ->
 
     def run(batches):
         parts = part_ids(model_path, lambda path: _model(path).encode_parts)
-        for part in pieces(batches, "text"):
+        for part in pieces(batches, "text", 1 << 19):
             ids, offsets = parts([split(text or "") for text in part.column("text").to_pylist()])
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view("int32")))
             yield pa.RecordBatch.from_arrays([*map(part.column, names), lists], [*names, "ids"])
