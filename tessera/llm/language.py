@@ -26,38 +26,49 @@ SAMPLE_LENGTHS = (200, 3_000)
 #: Symbols parsed in one stretch; a phrase never reaches over the end of a stretch.
 STRETCH = 512
 UNDETERMINED = "und"
+#: Letters with a symbol of their own. The transition table grows with their number.
+ALPHABET = 60
+#: Symbols from SPELLED on stand for letters still to be spelled, with so many digits.
+SPELLED, DIGITS = 1 << 20, 64
 
 
 @dataclass
 class Parser:
     """Suffix automata of all languages in one transition table.
 
-    Symbols: 0 is the gap between words, 1 any letter the samples lack, then
-    the samples' letters. ``step`` holds a next state or -1 for each state and symbol.
+    Symbols: 0 is the gap between words, then come the samples' commonest
+    letters. If the samples have more letters than that, all others are spelled
+    with three digits of their code point, so that no two letters are taken for one;
+    else 1 is any letter the samples lack. ``step`` holds a next state or -1
+    for each state and symbol.
     """
 
     languages: list[str]
-    symbol_of: np.ndarray  # by code point; 255: no letter
+    symbol_of: np.ndarray  # by code point; -1: no letter; SPELLED and more: digits of the rest
     step: np.ndarray
     roots: np.ndarray
 
 
 def letter_table() -> np.ndarray:
-    """1 for every code point that is a letter, else 255."""
-    table = np.full(sys.maxunicode + 1, 255, np.uint8)
-    table[[c for c in range(0x323B0) if unicodedata.category(chr(c))[0] == "L"]] = 1
+    """The lower-case form of every code point that is a letter, else -1."""
+    table = np.full(sys.maxunicode + 1, -1, np.int32)
+    for point in range(0x323B0):
+        if unicodedata.category(chr(point))[0] == "L":
+            low = chr(point).lower()
+            table[point] = ord(low) if len(low) == 1 else point
     return table
 
 
-def fit(texts: list[str], languages: list[str], alphabet: int = 120) -> Parser:
+def fit(texts: list[str], languages: list[str], alphabet: int = ALPHABET) -> Parser:
     """Build the automata from labelled texts; letters count without case."""
+    lower = letter_table()
     counts = Counter(c for text in texts for c in text.lower() if c.isalpha())
-    table = letter_table()
-    for symbol, (letter, _) in enumerate(counts.most_common(alphabet), start=2):
-        table[ord(letter)] = symbol
-        if len(letter.upper()) == 1:
-            table[ord(letter.upper())] = symbol
-    names, width = sorted(set(languages)), min(alphabet, len(counts)) + 2
+    common = [ord(letter) for letter, _ in counts.most_common(alphabet)]
+    spelling = len(counts) > alphabet
+    symbol = np.arange(SPELLED, SPELLED + len(lower), dtype=np.int32) if spelling else np.ones(len(lower), np.int32)
+    symbol[common] = np.arange(DIGITS * spelling + 2, DIGITS * spelling + 2 + len(common))
+    table = np.where(lower < 0, -1, symbol[lower])
+    names, width = sorted(set(languages)), DIGITS * spelling + 2 + len(common)
     rows: list[np.ndarray] = []
     roots = []
     for name in names:
@@ -111,11 +122,21 @@ def symbols_of(table: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.ndar
     """Letters as symbols with one gap between words; row offsets. Texts without letters are empty."""
     points, offsets = code_points(column)
     symbols = table[points]
-    letter = symbols != 255
+    letter = symbols >= 0
     keep = letter.copy()
     keep[:-1] |= letter[1:]  # of a run of other characters, the one before a letter stays as the gap
     symbols = np.where(letter, symbols, 0)[keep]
-    return symbols, np.concatenate([[0], np.cumsum(keep)])[offsets]
+    offsets = np.concatenate([[0], np.cumsum(keep)])[offsets]
+    spelled = np.flatnonzero(symbols >= SPELLED)
+    if not len(spelled):
+        return symbols, offsets
+    sizes = np.ones(len(symbols), np.int64)
+    sizes[spelled] = 3
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    out = np.repeat(symbols, sizes)
+    for digit, shift in enumerate((12, 6, 0)):
+        out[starts[spelled] + digit] = 2 + (((symbols[spelled] - SPELLED) >> shift) & (DIGITS - 1))
+    return out, starts[offsets]
 
 
 def phrase_counts(parser: Parser, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
