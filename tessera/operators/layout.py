@@ -30,14 +30,20 @@ def compact(df: DataFrame, path: str, rows_per_file: int, total_rows: int | None
     return df.sparkSession.read.parquet(path)
 
 
-def cluster_by(df: DataFrame, path: str, cols: Sequence[str], files: int | None = None) -> DataFrame:
+#: Rows of a clustered file, and files a small table gets at least, so that filters can skip some.
+ROWS_PER_FILE = 5_000_000
+LEAST_FILES = 8
+
+
+def cluster_by(df: DataFrame, path: str, cols: Sequence[str], files: int | None = None, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Range-partition and sort by ``cols`` so each file covers a narrow key range.
 
     Parquet min/max statistics then let filters on ``cols`` skip most files.
     A row hash is the last range key, so a single very frequent key value is
-    split over several files instead of one. Returns the written table read back.
+    split over several files instead of one. The number of files follows the
+    number of rows, unless ``files`` sets it. Returns the written table read back.
     """
-    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = files or max(LEAST_FILES, math.ceil(df.count() / rows_per_file))
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     ordered = df.repartitionByRange(n, *[F.col(c) for c in cols], row_hash).sortWithinPartitions(*cols)
     ordered.write.mode("errorifexists").parquet(path)

@@ -10,6 +10,8 @@ or corrected rows simply become newer versions.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,14 @@ from tessera.sources.tables import RAW_SCHEMAS
 TIE_ORDER = ["ingested_at", "quantity_sold", "product_id", "sale_date", "region"]
 
 
+def _check_columns(batch: DataFrame) -> None:
+    """Raise an error if a file of the micro-batch lacks a sales column; Parquet would fill it with nulls."""
+    for row in batch.select("_file").distinct().toLocalIterator():  # at most the files of one micro-batch
+        missing = set(SALE_COLUMNS) - set(batch.sparkSession.read.parquet(unquote(row["_file"])).columns)
+        if missing:
+            raise ValueError(f"{row['_file']} lacks the columns {', '.join(sorted(missing))}")
+
+
 def start_sales_ingest(
     spark: SparkSession,
     landing: str,
@@ -31,9 +41,9 @@ def start_sales_ingest(
 ) -> StreamingQuery:
     """Start the ingest stream from ``landing`` into the version store at ``store``.
 
-    Files must match the declared sales schema; a file with other column
-    types fails its micro-batch, which is retried from the checkpoint once
-    the file is fixed or removed. With ``until_caught_up`` the stream
+    Files must match the declared sales schema; a file that lacks a column or
+    has another column type fails its micro-batch before any of it is stored.
+    The batch is retried from the checkpoint once the file is fixed or removed. With ``until_caught_up`` the stream
     processes what has landed and stops (``availableNow``); otherwise it keeps
     polling.
     """
@@ -41,11 +51,17 @@ def start_sales_ingest(
         spark.readStream.schema(RAW_SCHEMAS["unit_sales"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
+        .select("*", F.col("_metadata.file_path").alias("_file"))
     )
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        reduced = latest_per_key(batch.select(*SALE_COLUMNS), ["sale_id"], TIE_ORDER)
-        reduced.withColumn("epoch_id", F.lit(epoch_id)).write.mode("append").parquet(f"{store}/versions")
+        batch.persist()  # read once for the check and the versions
+        try:
+            _check_columns(batch)
+            reduced = latest_per_key(batch.select(*SALE_COLUMNS), ["sale_id"], TIE_ORDER)
+            reduced.withColumn("epoch_id", F.lit(epoch_id)).write.mode("append").parquet(f"{store}/versions")
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(processingTime="10 seconds")

@@ -154,6 +154,22 @@ def test_compact_and_cluster_keep_rows(spark, scratch):
     assert all(spans[i][1] <= spans[i + 1][0] for i in range(len(spans) - 1))
 
 
+def test_number_of_clustered_files_follows_the_rows(spark, scratch):
+    rows = spark.range(1000).selectExpr("id % 50 as k", "id")
+    few, many = cluster_by(rows, f"{scratch}/few", ["k"]), cluster_by(rows, f"{scratch}/many", ["k"], rows_per_file=50)
+    assert (len(few.inputFiles()), len(many.inputFiles())) == (8, 20)
+    assert many.exceptAll(rows).isEmpty() and many.count() == 1000
+
+
+def test_stream_rejects_a_file_that_lacks_a_column(spark, data_root, scratch):
+    sales = spark.read.parquet(str(data_root / "sf0.001/unit_sales.parquet"))
+    landing, args = f"{scratch}/short files", (f"{scratch}/short-store", f"{scratch}/short-checkpoint")
+    sales.drop("region").coalesce(1).write.parquet(landing)
+    with pytest.raises(Exception, match="lacks the columns region"):
+        run_until_caught_up(spark, landing, *args)
+    assert current_sales(spark, args[0]).isEmpty()
+
+
 def test_stream_restart_loses_and_doubles_nothing(spark, scratch):
     d = oracle.data_dir("odd")
     sales = read_table(spark, d, "unit_sales")
