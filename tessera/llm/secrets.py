@@ -85,7 +85,11 @@ def scan(versions: DataFrame, paths: list[str], ledger_path: str, rules: str = R
     known = read_ledger(spark, ledger_path).where(F.col("rules") == rules)
     # One row carries the text of a blob; should two places share a hash, both are scanned, alike.
     carriers = addressed.groupBy("blob").agg(F.min("place").alias("place")).join(known, "blob", "left_anti")
-    unseen = join_keys(rows, stage(carriers, "secret-unseen"), ["blob", "place"], "left_semi")
+    carriers = stage(carriers, "secret-unseen")
+    others = stage(addressed.select("blob", "place").distinct().join(carriers, ["blob", "place"], "left_anti"), "secret-seen")
+    # Either list says which rows to scan; with the shorter one, fewer texts move.
+    listed, how = (carriers, "left_semi") if carriers.count() <= others.count() else (others, "left_anti")
+    unseen = join_keys(rows, listed, ["blob", "place"], how)
 
     def search(batches):
         for part in pieces(batches, "text", 1 << 19):
