@@ -119,7 +119,7 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, vocabulary: in
             # White space separates parts for the tokenizer, so texts can be cut at blanks and line ends.
             split = pc.split_pattern(pc.replace_substring(part.column("text").cast(pa.large_string()), "\n", " "), " ")
             words = split.flatten().dictionary_encode()  # Python handles only the distinct words of a batch
-            ids, offsets = encode.of_distinct(words.dictionary.to_pylist(), words.indices.to_numpy(), split.offsets.to_numpy())
+            ids, offsets = encode.of_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), split.offsets.to_numpy())
             ends = offsets[1:] + np.arange(1, part.num_rows + 1)
             whole = np.full(len(ids) + part.num_rows, end_id, np.uint32)
             whole[np.delete(np.arange(len(whole)), ends - 1)] = ids

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain, filterfalse
 
 import numpy as np
 
@@ -12,8 +13,8 @@ from tessera.llm.arrays import gather_ranges
 class PartIds:
     """Remembers the ids of text parts, so that each distinct part is encoded once.
 
-    ``encode`` turns a list of parts into lists of ids. When ``most`` parts
-    are held, the memory is emptied and filled anew.
+    ``encode`` turns a list of parts into lists of ids. When more than ``most``
+    parts are held, all are forgotten but those that the next texts have.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], most: int = 500_000):
@@ -28,16 +29,28 @@ class PartIds:
     def _add(self, parts: list[str]) -> None:
         found = self.encode(parts)
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        first, total = len(self.place), int(sizes.sum())
+        self._store(parts, sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())))
+
+    def _store(self, parts: list[str], sizes: np.ndarray, ids: np.ndarray) -> None:
+        first, total = len(self.place), len(ids)
         self.starts = _room(self.starts, first + len(parts))
         self.sizes = _room(self.sizes, first + len(parts))
         self.ids = _room(self.ids, self.used + total)
         self.starts[first : first + len(parts)] = self.used + np.cumsum(sizes) - sizes
         self.sizes[first : first + len(parts)] = sizes
-        self.ids[self.used : self.used + total] = np.fromiter((i for row in found for i in row), np.uint32, total)
+        self.ids[self.used : self.used + total] = ids
         self.used += total
         self.place.update(zip(parts, range(first, first + len(parts)), strict=True))
 
+    def _keep(self, parts: list[str]) -> None:
+        """Forget all parts but these."""
+        known = list(dict.fromkeys(filter(self.place.__contains__, parts)))
+        where = np.fromiter(map(self.place.__getitem__, known), np.int64, len(known))
+        sizes = self.sizes[where]
+        ids = self.ids[gather_ranges(self.starts[where], sizes)]
+        self._clear()
+        self._store(known, sizes, ids)
+
     def __call__(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts given as lists of parts, end to end, and row offsets."""
         parts = [part for text in texts for part in text]
@@ -47,8 +60,8 @@ class PartIds:
     def of_distinct(self, parts: list[str], order: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts whose parts are ``parts[order]`` end to end, with ``bounds`` where each text begins."""
         if len(self.place) > self.most:
-            self._clear()
-        if new := list(set(parts).difference(self.place)):
+            self._keep(parts)
+        if new := list(dict.fromkeys(filterfalse(self.place.__contains__, parts))):
             self._add(new)
         where = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))[order]
         sizes = self.sizes[where]
