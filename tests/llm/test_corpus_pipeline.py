@@ -64,6 +64,19 @@ def test_all_stages_run(spark, tables):
     assert encoded.count() > 60 and "ids" in encoded.columns
 
 
+def test_long_texts_are_read_a_few_at_a_time(spark, tables, tmp_path):
+    """An executor holds the rows of one read at once, so 2,000 long texts have to come in several."""
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, prose(rng), "en", "s") for i in range(2000)], "doc_id long, text string, lang string, source string")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    encoded = pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), tables)
+    assert len(encoded.collect()) == 2000
+    node = encoded._jdf.queryExecution().executedPlan()
+    while not node.metrics().contains("numInputBatches"):
+        node = node.children().apply(0)
+    assert node.metrics().apply("numInputBatches").value() >= 2000 / 256
+
+
 def test_labels_without_any_link_to_the_words_call_nothing_toxic(documents, spark):
     rng = random.Random(1)
     texts = [prose(rng, 12) for _ in range(40)] + ["", None]
