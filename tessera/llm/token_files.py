@@ -10,19 +10,19 @@ run of ids can be read by fetching only the blocks that hold it.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 import zlib
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.arrays import pieces
+from tessera.llm.arrays import pieces, utf8_bytes
 from tessera.llm.staging import stage
 from tessera.llm.vocabulary import part_ids
 
@@ -33,6 +33,44 @@ FILE_IDS = 1 << 24
 #: Stands for a null doc_id in a file.
 NO_ID = -(2**63)
 
+#: Steps of a tokenizer that ignore case and cut texts into runs of letters, single digits and runs of signs.
+RULES = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+BLANK, LETTER, DIGIT, APOSTROPHE, SIGN, OTHER = range(6)
+#: The kind of each byte; bytes beyond ASCII are OTHER.
+KINDS = bytes(
+    BLANK if c in b" \t\n\r" else LETTER if chr(c).isalpha() else DIGIT if chr(c).isdigit() else APOSTROPHE if c == 39 else SIGN for c in range(128)
+) + bytes([OTHER] * 128)
+#: After each kind, the kinds that surely begin a new part under RULES. An apostrophe may belong to the letters
+#: after it, and characters beyond ASCII may be of any kind or join the one before them.
+ENDS = {
+    BLANK: (LETTER, DIGIT, APOSTROPHE, SIGN, OTHER),
+    LETTER: (DIGIT, APOSTROPHE, SIGN),
+    DIGIT: (LETTER, DIGIT, APOSTROPHE, SIGN),
+    APOSTROPHE: (DIGIT,),
+    SIGN: (LETTER, DIGIT),
+    OTHER: (DIGIT,),
+}
+#: Whether a part begins between two kinds, under RULES and for other tokenizers.
+FINE = bytes(after in ENDS[before] for before in ENDS for after in ENDS).ljust(256, b"\0")
+COARSE = bytes(before == BLANK for before in ENDS for after in ENDS).ljust(256, b"\0")
+
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as ``bits`` bits each, lowest bit first, filled up to a whole byte."""
@@ -90,14 +128,45 @@ class TokenFile:
         return self.read(int(self.offsets[row]), int(self.offsets[row + 1]))
 
 
-def tokenizer_parts(path: str):
-    """An encoder of text parts for a tokenizer that splits at white space and drops it."""
-    from tokenizers import Tokenizer
+class WordTokenizer:
+    """Encodes texts part by part with a tokenizer that splits at white space and drops it.
+
+    Under ``RULES`` case does not matter and words also end where letters,
+    digits and signs meet, so texts have far fewer distinct parts.
+    """
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
-    with fs.FileSystem.from_uri(path)[0].open_input_file(fs.FileSystem.from_uri(path)[1]) as file:
-        tokenizer = Tokenizer.from_str(file.readall().decode())
-    return lambda parts: [e.ids for e in tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
+        system, name = fs.FileSystem.from_uri(path)
+        with system.open_input_file(name) as file:
+            stored = file.readall().decode()
+        self.tokenizer, rules = Tokenizer.from_str(stored), json.loads(stored)
+        self.fine = all(rules.get(step) == rule for step, rule in RULES.items())
+        self.added = [token["content"].lower().encode() for token in rules.get("added_tokens", [])]
+
+    def __call__(self, parts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts of all texts end to end, without white space, and where each text begins among them."""
+        data, offsets = utf8_bytes(texts)
+        whole = data.tobytes()
+        lower = whole.lower()  # changes ASCII letters only
+        fine = self.fine and not any(token in lower for token in self.added)  # added tokens are found as written
+        kinds = np.frombuffer(whole.translate(KINDS), np.uint8)
+        begins = np.ones(len(data), bool)
+        pairs = kinds[:-1] * np.uint8(len(ENDS)) + kinds[1:]
+        begins[1:] = np.frombuffer(pairs.tobytes().translate(FINE if fine else COARSE), bool)
+        begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+        kept = kinds != BLANK
+        starts = np.flatnonzero(begins[kept])
+        if fine:  # a letter keeps its case before characters that may join it: some marks join only small letters
+            data = np.where(np.append(pairs == LETTER * len(ENDS) + OTHER, False)[: len(data)], data, np.frombuffer(lower, np.uint8))
+        letters = data[kept]
+        parts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(letters))), pa.py_buffer(letters))
+        return parts, np.searchsorted(starts, offsets - np.searchsorted(np.flatnonzero(~kept), offsets))
 
 
 def write(documents: DataFrame, tokenizer_path: str, folder: str, vocabulary: int, end_id: int) -> DataFrame:
@@ -112,14 +181,13 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, vocabulary: in
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def save(batches):
-        encode = part_ids(tokenizer_path, tokenizer_parts)
+        memory = part_ids(tokenizer_path, WordTokenizer)
         held: list[tuple] = []
         number = 0
         for part in pieces(batches, "text", 1 << 22):
-            # White space separates parts for the tokenizer, so texts can be cut at blanks and line ends.
-            split = pc.split_pattern(pc.replace_substring(part.column("text").cast(pa.large_string()), "\n", " "), " ")
-            words = split.flatten().dictionary_encode()  # Python handles only the distinct words of a batch
-            ids, offsets = encode.of_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), split.offsets.to_numpy())
+            parts, bounds = memory.encode.split(part.column("text"))
+            words = parts.dictionary_encode()  # Python handles only the distinct words of a batch
+            ids, offsets = memory.of_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), bounds)
             ends = offsets[1:] + np.arange(1, part.num_rows + 1)
             whole = np.full(len(ids) + part.num_rows, end_id, np.uint32)
             whole[np.delete(np.arange(len(whole)), ends - 1)] = ids
