@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import re
+import sys
 from functools import lru_cache
 
 import ahocorasick
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from tessera.llm.arrays import gather_ranges, pieces
+from tessera.llm.arrays import gather_ranges, pieces, utf8_bytes
 from tessera.llm.staging import columns_of
 from tessera.llm.vocabulary import part_ids
 
@@ -58,7 +59,8 @@ class Transducer:
         self.whole = {p for p in self.ids if len(self.merge(p)) == 1}
         self.arcs = ahocorasick.Automaton()
         for piece in self.whole:
-            self.arcs.add_word(piece, piece)
+            if len(piece) > 1:
+                self.arcs.add_word(piece, piece)
         self.arcs.make_automaton()
         self.stable = lru_cache(1 << 20)(self._stable)
         self.edges = lru_cache(1 << 17)(self._edges)
@@ -117,18 +119,19 @@ class Transducer:
         """The one path of finite weight, as pieces (characters without a piece stand for themselves).
 
         ``last[k]`` is the state after character k: the last piece of the best
-        path there. Of all arcs that end there, one has finite weight.
+        path there. Of all arcs that end there, one has finite weight; if it is
+        none of the longer ones, it is that of the character alone.
         """
         if text in self.whole:
             return [text]
-        last, stable = [*text], self.stable  # a character without a piece is reached by its own arc
-        known = set()
+        last, stable = [*text], self.stable
+        known = -1  # arcs come by their ends
         for end, piece in self.arcs.iter(text):
-            if end not in known:
+            if end != known:
                 start = end - len(piece)
                 if start < 0 or stable(last[start], piece):
                     last[end] = piece
-                    known.add(end)
+                    known = end
         path, end = [], len(text) - 1
         while end >= 0:
             path.append(last[end])
@@ -137,6 +140,7 @@ class Transducer:
 
     def encode_part(self, part: str) -> list[int]:
         """Ids of a part: a run of blanks with the word after it."""
+        part = part.replace(" ", BLANK)
         word = part.lstrip(BLANK)
         blanks = len(part) - len(word)
         if blanks > 1 or not word:
@@ -146,11 +150,10 @@ class Transducer:
             path = self.merge(BLANK * run) + path[path[0] == BLANK :]
         else:
             path = self.shortest_path(part)
-        found = []
-        for piece in path:
-            known = self.ids.get(piece)
-            found += [known] if known is not None else [self.byte[b] for b in piece.encode("utf-8", "surrogatepass")]
-        return found
+        found = [*map(self.ids.get, path)]
+        if None not in found:
+            return found
+        return [k for piece, known in zip(path, found) for k in ([self.byte[b] for b in piece.encode("utf-8", "surrogatepass")] if known is None else [known])]
 
     def encode_parts(self, parts: list[str]) -> list[list[int]]:
         return [self.encode_part(part) for part in parts]
@@ -164,12 +167,44 @@ class Transducer:
 
 
 # No piece holds characters of two such parts: blanks with a run of letters, with one digit, or with a run of other characters.
-PART = re.compile(rf"{BLANK}*(?:[^\W\d_²³¹]+|\d|(?:[^\w{BLANK}]|[_²³¹])+)|{BLANK}+")
+LETTERS, DIGITS = r"[^\W\d_²³¹]", r"\d"
+PART = re.compile(rf"{BLANK}*(?:{LETTERS}+|{DIGITS}|(?:[^\w{BLANK}]|[_²³¹])+)|{BLANK}+")
+
+SIGN, LETTER, DIGIT, SPACE = range(4)
+
 
+@lru_cache(1)
+def _kinds() -> np.ndarray:
+    """The kind of every character, by code point."""
+    kinds, every = np.full(sys.maxunicode + 1, SIGN, np.uint8), "".join(map(chr, range(sys.maxunicode + 1)))
+    for kind, pattern in ((LETTER, LETTERS), (DIGIT, DIGITS), (SPACE, f"[ {BLANK}]")):
+        for run in re.finditer(f"{pattern}+", every):
+            kinds[run.start() : run.end()] = kind
+    return kinds
 
-def split(text: str) -> list[str]:
-    """Normalise a text and cut it into parts that are encoded on their own."""
-    return PART.findall(BLANK + text.replace(" ", BLANK)) if text else []
+
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into parts that are encoded on their own, as ``PART`` does, each text after one more blank.
+
+    Returns the parts of all texts end to end and where each text begins among them. Empty texts have no parts.
+    """
+    data, offsets = utf8_bytes(texts)
+    filled = offsets[1:] > offsets[:-1]
+    data = np.insert(data, offsets[:-1][filled], ord(" "))
+    offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
+    kinds = np.frombuffer(data.tobytes().translate(_kinds()[:256].tobytes()), np.uint8).copy()
+    wide = data >= 0x80
+    inner = (data & 0xC0) == 0x80  # all bytes of a character but the first
+    if wide.any():
+        points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), np.uint32)
+        kinds[wide] = _kinds()[points][np.cumsum(~inner[wide]) - 1]
+    begins = np.ones(len(data), bool)
+    before, after = kinds[:-1], kinds[1:]
+    begins[1:] = (((before != after) & (before != SPACE)) | ((before == DIGIT) & (after == DIGIT))) & ~inner[1:]
+    begins[offsets[:-1][filled]] = True
+    starts = np.flatnonzero(begins)
+    parts = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data))
+    return parts, np.searchsorted(starts, offsets)
 
 
 _MODELS: dict[str, Transducer] = {}
@@ -191,7 +226,7 @@ def encode(documents: DataFrame, model_path: str, keep: tuple[str, ...] = ()) ->
     def run(batches):
         parts = part_ids(model_path, lambda path: _model(path).encode_parts)
         for part in pieces(batches, "text", 1 << 19):
-            ids, offsets = parts([split(text or "") for text in part.column("text").to_pylist()])
+            ids, offsets = parts.of_array(*split(part.column("text")))
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.view("int32")))
             yield pa.RecordBatch.from_arrays([*map(part.column, names), lists], [*names, "ids"])
 

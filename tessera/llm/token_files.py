@@ -185,9 +185,7 @@ def write(documents: DataFrame, tokenizer_path: str, folder: str, vocabulary: in
         held: list[tuple] = []
         number = 0
         for part in pieces(batches, "text", 1 << 22):
-            parts, bounds = memory.encode.split(part.column("text"))
-            words = parts.dictionary_encode()  # Python handles only the distinct words of a batch
-            ids, offsets = memory.of_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), bounds)
+            ids, offsets = memory.of_array(*memory.encode.split(part.column("text")))
             ends = offsets[1:] + np.arange(1, part.num_rows + 1)
             whole = np.full(len(ids) + part.num_rows, end_id, np.uint32)
             whole[np.delete(np.arange(len(whole)), ends - 1)] = ids

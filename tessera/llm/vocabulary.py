@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain, filterfalse
+from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 from tessera.llm.arrays import gather_ranges
 
@@ -57,13 +58,21 @@ class PartIds:
         bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
         return self.of_distinct(parts, np.arange(len(parts)), bounds)
 
+    def of_array(self, parts: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the parts of all texts end to end, with ``bounds`` where each text begins."""
+        words = parts.dictionary_encode()  # Python handles only the distinct parts
+        return self.of_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), bounds)
+
     def of_distinct(self, parts: list[str], order: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The same for texts whose parts are ``parts[order]`` end to end, with ``bounds`` where each text begins."""
         if len(self.place) > self.most:
             self._keep(parts)
-        if new := list(dict.fromkeys(filterfalse(self.place.__contains__, parts))):
-            self._add(new)
-        where = np.fromiter(map(self.place.__getitem__, parts), np.int64, len(parts))[order]
+        places = np.fromiter(map(self.place.get, parts, repeat(-1)), np.int64, len(parts))
+        if len(missing := np.flatnonzero(places < 0)):
+            new = [parts[k] for k in missing.tolist()]
+            self._add(list(dict.fromkeys(new)))
+            places[missing] = np.fromiter(map(self.place.__getitem__, new), np.int64, len(new))
+        where = places[order]
         sizes = self.sizes[where]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         return self.ids[gather_ranges(self.starts[where], sizes)], ends[bounds]
