op7_fingerprints: distinct phrase names are found by sorting, not hashing

Symptom: Comparing fingerprints took 692 CPU seconds per GB of text, nearly all of it in Python.
Evidence: A profile spent 10.8 of 28 CPU seconds in np.unique, which hashes integers; on 400,000 phrase names that took 0.28 s against 0.004 s for a sort.
Fix: Signatures sort their names and drop equal neighbours, and the likeness of two signatures is read off one sorted list. Fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1333 -> 692 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 97 -> 44 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11008 -> 5248 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 109 -> 51 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 627 -> 395 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -66,6 +66,14 @@ def phrases(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return names, np.searchsorted(places, bounds)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order. They are sorted, as np.unique hashes integers, which costs far more."""
+    ordered = np.sort(values)
+    fresh = np.ones(len(ordered), bool)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    return ordered[fresh]
+
+
 def signatures(column: pa.Array) -> list[np.ndarray]:
     """The KEPT smallest distinct phrase names of every text, as unsigned 32-bit numbers."""
     points, offsets = code_points(column)
@@ -74,7 +82,7 @@ def signatures(column: pa.Array) -> list[np.ndarray]:
         names, bounds = phrases(names, bounds)
         if level in SIGNED:
             found.append((row_of(bounds), (mix(names + np.uint64(level)) >> np.uint64(32))))
-    keys = np.unique(np.concatenate([(rows.astype(np.uint64) << np.uint64(32)) | low for rows, low in found]))
+    keys = _distinct(np.concatenate([(rows.astype(np.uint64) << np.uint64(32)) | low for rows, low in found]))
     ends = np.searchsorted(keys >> np.uint64(32), np.arange(len(offsets), dtype=np.uint64))
     low = keys.astype(np.uint32)
     return [low[a : min(b, a + KEPT)] for a, b in zip(ends, ends[1:])]
@@ -84,11 +92,12 @@ def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated share of common phrase names (0 to 1); two empty signatures are alike."""
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    union = np.union1d(one, other)
+    names = np.sort(np.concatenate([one, other]))  # a common name stands twice
+    alike = np.append(names[1:] == names[:-1], False)
+    common = alike[np.append(True, ~alike[:-1])]  # one entry for each distinct name
     if max(len(one), len(other)) == KEPT:  # beyond it, a full signature says nothing about membership
-        union = union[:KEPT]
-    common = np.intersect1d(one, other, assume_unique=True)
-    return float(np.isin(union, common, assume_unique=True).mean())
+        common = common[:KEPT]
+    return float(common.mean())
 
 
 def as_text(signature: np.ndarray) -> str:
