op7_fingerprints: phrases are cut and named with fewer and smaller temporary arrays

Symptom: With names already sorted, fingerprints still took 514 CPU seconds per GB of text.
Evidence: A profile showed the time in the coin tosses that cut phrases and in the hash that names them. Both made a new 64-bit array for each step, though labels never exceed 128.
Fix: Labels are kept in 8 or 16 bits, and the hash works in place on its own copy. Fingerprints are unchanged, as are near duplicates and benchmark passages, which share the hash.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1333 -> 692 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 97 -> 44 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11008 -> 5248 s, shuffle 6.88 -> 6.88 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 109 -> 51 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 627 -> 395 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 39 -> 21 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -32,9 +32,12 @@ def code_points(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (a fixed, well-mixing permutation)."""
     x = values.astype(np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def segment_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

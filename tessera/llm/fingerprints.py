@@ -27,10 +27,10 @@ KEPT = 48
 
 
 def _toss(values: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Twice the lowest bit in which a value differs from its left neighbour, plus that bit."""
+    """Twice the lowest bit in which a value differs from its left neighbour, plus that bit (at most 128)."""
     differ = values ^ left
-    low = np.bitwise_count((differ & (~differ + np.uint64(1))) - np.uint64(1)).astype(np.uint64)
-    return low * np.uint64(2) + ((values >> low) & np.uint64(1))
+    bit = differ & (~differ + 1)
+    return np.bitwise_count(bit - 1) * 2 + ((values & bit) != 0)
 
 
 def _shift(values: np.ndarray, first: np.ndarray, edge: int) -> np.ndarray:
@@ -55,9 +55,9 @@ def phrases(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     bounds = np.searchsorted(starts, offsets)
     first = bounds[:-1][np.diff(bounds) > 0]
     plain = symbols[starts]
-    labels = _toss(plain, _shift(plain, first, 0xFFFFFFFF00000000))
+    labels = _toss(plain, _shift(plain, first, 0xFFFFFFFF00000000)).astype(np.uint16)  # room for the edge
+    labels = _toss(labels, _shift(labels, first, 1 << 10)).astype(np.uint16)
     labels = _toss(labels, _shift(labels, first, 1 << 10))
-    labels = _toss(labels, _shift(labels, first, 1 << 10)).astype(np.int8)
     cut = np.zeros(len(labels), bool)
     cut[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] > labels[2:])
     cut[first] = True
